@@ -61,7 +61,7 @@ def lagged_day_key(day, lag: int = 2) -> Column:
 def parse_day_key(text) -> Column:
     """Date from ``yyyyMMdd`` text after trimming; NULL unless eight digits of a real date."""
     t = F.trim(_col(text))
-    return F.when(t.rlike("^[0-9]{8}$"), F.try_to_date(t, F.lit(DAY_KEY_FORMAT)))
+    return F.when(t.rlike("^[0-9]{8}$"), F.try_to_date(t, DAY_KEY_FORMAT))
 
 
 def in_band(day, cutoff, far: int, near: int) -> Column:
