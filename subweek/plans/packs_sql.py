@@ -61,7 +61,7 @@ GROUP BY {", ".join(head)}, pack_type
 """
 
 
-def _totals() -> list[str]:
+def totals_columns() -> list[str]:
     return [
         "CAST(sum(pack_qty) AS BIGINT) AS pack_qty",
         "CAST(sum(pack_amount) AS DECIMAL(18,2)) AS pack_amount",
@@ -70,7 +70,7 @@ def _totals() -> list[str]:
     ]
 
 
-def _cells() -> list[str]:
+def cell_columns() -> list[str]:
     out = []
     for t in LISTED:
         out.append(f"CAST(sum(CASE WHEN pack_type = '{t}' THEN pack_qty END) AS BIGINT) AS pack_qty_{t.lower()}")
@@ -92,15 +92,15 @@ GROUP BY {", ".join(head)}
 """
 
 
-LAST = ["max(pack_last_date) AS pack_last_date"]
+LAST_DATE = ["max(pack_last_date) AS pack_last_date"]
 
 CURRENT_WEEK_PACKS_SQL = current_week_sql()
 PACK_TYPE_TOTALS_SQL = type_totals_sql([DEFAULT_CUTOFF])
-PACK_TOTALS_SQL = by_subscriber_sql(_totals() + LAST, [DEFAULT_CUTOFF])
-PACK_TYPE_PROFILE_SQL = by_subscriber_sql(_cells(), [DEFAULT_CUTOFF])
-PACK_FEATURES_SQL = by_subscriber_sql(_totals() + _cells() + LAST, [DEFAULT_CUTOFF])
+PACK_TOTALS_SQL = by_subscriber_sql(totals_columns() + LAST_DATE, [DEFAULT_CUTOFF])
+PACK_TYPE_PROFILE_SQL = by_subscriber_sql(cell_columns(), [DEFAULT_CUTOFF])
+PACK_FEATURES_SQL = by_subscriber_sql(totals_columns() + cell_columns() + LAST_DATE, [DEFAULT_CUTOFF])
 PACK_FEATURES_SINGLE_SQL = by_subscriber_sql(
-    _totals() + _cells() + LAST, [DEFAULT_CUTOFF], keys=("msisdn",), where="WHERE market_id = 1"
+    totals_columns() + cell_columns() + LAST_DATE, [DEFAULT_CUTOFF], keys=("msisdn",), where="WHERE market_id = 1"
 )
 
 
@@ -112,4 +112,4 @@ def _sundays(first: dt.date, last: dt.date) -> list[dt.date]:
     return out
 
 
-PACK_BACKFILL_SQL = by_subscriber_sql(_totals() + _cells() + LAST, _sundays(FIRST_WEEK, LAST_WEEK))
+PACK_BACKFILL_SQL = by_subscriber_sql(totals_columns() + cell_columns() + LAST_DATE, _sundays(FIRST_WEEK, LAST_WEEK))
