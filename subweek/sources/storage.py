@@ -68,12 +68,15 @@ def write_partitions(df: DataFrame, table: str, column: str) -> None:
     """Replace every ``column`` partition present in ``df``, leaving the others.
 
     Uses dynamic partition overwrite: one job writes all the slices, and a
-    slice absent from ``df`` is untouched.  Rows are not shuffled onto one
-    task per partition: each task writes its own file of every slice it
-    holds, so a large week never funnels through a single writer.
+    slice absent from ``df`` is untouched.  The ``rebalance`` hint groups
+    rows by slice so each slice lands in few files, while adaptive
+    execution splits a large slice over several writers and merges small
+    ones -- no slice funnels through a single task, and no task writes a
+    sliver of every slice.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", column)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(table)
