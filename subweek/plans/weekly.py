@@ -28,6 +28,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -114,18 +115,21 @@ def _read(spark: SparkSession, store: WeekStore, name: str, schema) -> DataFrame
 def replace_weeks(df: DataFrame, table: str, weeks: list[dt.date]) -> None:
     """Replace the listed week slices with ``df``'s rows; absent weeks become empty.
 
-    One dynamic-overwrite job writes the weeks that have rows; weeks of the
-    list without rows are then overwritten as empty slices.  Which weeks
-    exist is read from the stored table (partition values only), so the
-    input plan runs once.
+    The rows are persisted once (recomputed from lineage if an executor is
+    lost), their weeks listed, and one dynamic-overwrite job writes the
+    weeks that have rows; weeks of the list without rows are then
+    overwritten as empty slices.
     """
-    rows = df.where(F.col("week_end").isin(weeks))
-    storage.write_partitions(rows, table, "week_end")
-    stored = rows.sparkSession.read.option("basePath", table).parquet(table)
-    present = {r[0] for r in stored.select("week_end").distinct().collect()}
-    for week in weeks:
-        if week not in present:
-            storage.replace_slice(rows.limit(0), table, "week_end", week)
+    rows = df.where(F.col("week_end").isin(weeks)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        present = {r[0] for r in rows.select("week_end").distinct().collect()}
+        if present:
+            storage.write_partitions(rows, table, "week_end")
+        for week in weeks:
+            if week not in present:
+                storage.replace_slice(rows.limit(0), table, "week_end", week)
+    finally:
+        rows.unpersist()
 
 
 def stage_weeks(spark: SparkSession, store: WeekStore, inputs: Inputs, recharge_weeks, pack_weeks) -> None:
