@@ -252,3 +252,33 @@ def recharge_facts_by_cutoff(kept_topups: DataFrame, cutoffs, lag_days: int | No
     return facts.groupBy("market_id", "msisdn", "cutoff", "week_end", "weekday", "activity_date").agg(
         F.sum("qty").alias("qty"), F.sum("amount").cast(schemas.MONEY).alias("amount")
     )
+
+
+def model_table_weeks(population: DataFrame, recharge_features: DataFrame, pack_features: DataFrame) -> DataFrame:
+    """The model table of several weeks at once, matched on subscriber and week."""
+    keys = ["market_id", "msisdn", "week_end"]
+    out = population.join(recharge_features, keys, "left").join(pack_features, keys, "left")
+    return out.select("market_id", "week_end", "msisdn", *schemas.RECHARGE_FEATURES, *schemas.PACK_FEATURES)
+
+
+def no_recharge_labels(population: DataFrame, recharge_daily: DataFrame, cutoffs, weeks: int = 4) -> DataFrame:
+    """The no-recharge label of several cutoff weeks in one pass.
+
+    Each top-up day is attached to the cutoffs whose window (cutoff, cutoff +
+    7 * weeks] holds it -- at most ``weeks`` of them -- and then matched to
+    the population on subscriber and cutoff.
+    """
+    cut = sorted({dates.require_sunday(c) for c in cutoffs})
+    days = recharge_daily.select("market_id", "msisdn", "activity_date", "week_end")
+    back = F.explode(F.sequence(F.lit(1), F.lit(weeks))).alias("k")
+    seen = (
+        days.select("*", back)
+        .withColumn("cutoff", F.date_sub("week_end", F.col("k") * 7))
+        .where(F.col("cutoff").isin(cut))
+        .select("market_id", "msisdn", F.col("cutoff").alias("week_end"))
+        .distinct()
+        .withColumn("recharged", F.lit(1))
+    )
+    out = population.join(seen, ["market_id", "msisdn", "week_end"], "left")
+    label = F.when(F.col("recharged").isNull(), 1).otherwise(0).cast("int")
+    return out.select("market_id", "msisdn", "week_end", label.alias("no_recharge_4w"))

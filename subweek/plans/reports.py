@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subweek.functions import dates
-from subweek.operators import control, packs, recharge, reports, staging
+from subweek.operators import control, modeling, packs, recharge, reports, sketches, staging
 from subweek.plans import common
 from subweek.sources import storage
 from subweek.sources.tables import read_table
@@ -131,3 +131,78 @@ def sampled_abt(
 ) -> DataFrame:
     """A reproducible Bernoulli sample of the model table, drawn row by row."""
     return reports.keyed_sample(model_rows(spark, root, cutoff), fraction, seed, ["market_id", "msisdn", "week_end"])
+
+
+def approx_weekly_rechargers(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct recharging subscribers per market and week."""
+    return sketches.weekly_distinct_rechargers(common.staged_recharges(spark, root))
+
+
+def approx_topup_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of single top-up amounts per market."""
+    return sketches.amount_quantiles(_kept_topups(spark, root))
+
+
+def approx_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
+    """Lines holding at least one percent of their market's top-ups."""
+    return sketches.heavy_lines(_kept_topups(spark, root))
+
+
+SEGMENT_CUTOFF = dt.date(2024, 5, 26)
+CLASSIFIER_TRAINING_WEEKS = (dt.date(2024, 4, 14), dt.date(2024, 4, 21), dt.date(2024, 4, 28))
+FORECAST_TRAINING_WEEKS = 8
+
+
+def subscriber_segments(spark: SparkSession, root: str, cutoff=SEGMENT_CUTOFF, k: int = 5) -> DataFrame:
+    """Five behaviour segments per market by k-means on the six band averages."""
+    w = dates.require_sunday(cutoff)
+    features = recharge.recharge_features(common.staged_recharges(spark, root), w)
+    return modeling.segments(features, k)
+
+
+def no_recharge_4w_model(
+    spark: SparkSession, root: str, cutoff=common.DEFAULT_CUTOFF, training_weeks=CLASSIFIER_TRAINING_WEEKS
+) -> DataFrame:
+    """Train the no-recharge classifier on past weeks and score the cutoff week.
+
+    Training rows are the model tables of ``training_weeks`` with their
+    labels, whose four-week windows must end by the cutoff so nothing after
+    it feeds training.  The model and its training weeks are saved, and the
+    scores written as the cutoff's slice.
+    """
+    w = dates.require_sunday(cutoff)
+    weeks = [dates.require_sunday(t) for t in training_weeks]
+    if max(weeks) + dt.timedelta(days=28) > w:
+        raise ValueError("training labels would look past the cutoff")
+    snapshots = read_table(spark, root, "subscriber_snapshots")
+    rdaily = common.staged_recharges(spark, root)
+    pdaily = common.staged_packs(spark, root)
+    population = staging.active_population(snapshots, weeks + [w])
+    rf = recharge.recharge_features(rdaily, weeks + [w])
+    pf = packs.pack_features(pdaily, weeks + [w])
+    abt = reports.model_table_weeks(population, rf, pf)
+    labels = reports.no_recharge_labels(population.where(F.col("week_end").isin(weeks)), rdaily, weeks)
+    training = abt.join(labels, ["market_id", "msisdn", "week_end"])
+    model = modeling.train_no_recharge(training)
+    folder = storage.fresh_dir(spark, "no_recharge_model")
+    model.write().save(f"{folder}/model")
+    spark.createDataFrame([(t,) for t in weeks], "training_week date").write.parquet(f"{folder}/training_weeks")
+    scores = modeling.score_no_recharge(model, abt.where(F.col("week_end") == F.lit(w)))
+    return storage.store_slice(scores, f"{folder}/scores", "week_end", w)
+
+
+def recharge_amount_forecast(
+    spark: SparkSession, root: str, cutoff=common.DEFAULT_CUTOFF, training_weeks: int = FORECAST_TRAINING_WEEKS
+) -> DataFrame:
+    """Next week's recharge amount per subscriber of the cutoff's lookback.
+
+    A regressor learns the next week's amount from twelve weeks of weekly
+    amounts at the ``training_weeks`` cutoffs before ``cutoff`` (whose next
+    week is known by then), then forecasts the week after ``cutoff``.
+    """
+    w = dates.require_sunday(cutoff)
+    weekly = modeling.weekly_amounts(common.staged_recharges(spark, root))
+    weekly = weekly.where(F.col("week_end") <= F.lit(w))
+    train_at = modeling.training_cutoffs(w, training_weeks)
+    model = modeling.train_forecast(modeling.forecast_training(weekly, train_at))
+    return modeling.forecast(model, modeling.forecast_inputs(weekly, [w]))
