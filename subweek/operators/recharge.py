@@ -90,64 +90,77 @@ def _mean_money(cond: Column, money: Column) -> Column:
     return F.try_divide(F.sum(picked).cast("double"), F.count(picked))
 
 
-def week_total_columns(cur: Column) -> list[Column]:
+def week_total_columns(cur: Column, qty: str = "qty", amount: str = "amount", prefix: str = "") -> list[Column]:
     """Current-week count, amount and their means per subscriber-day."""
-    qty, amount = F.col("qty"), F.col("amount")
+    q, a = F.col(qty), F.col(amount)
     return [
-        F.sum(F.when(cur, qty)).alias("rech_qty"),
-        F.sum(F.when(cur, amount)).cast(schemas.MONEY).alias("rech_amount"),
-        F.avg(F.when(cur, qty)).alias("rech_avg_qty"),
-        _mean_money(cur, amount).alias("rech_avg_amount"),
+        F.sum(F.when(cur, q)).alias(f"{prefix}rech_qty"),
+        F.sum(F.when(cur, a)).cast(schemas.MONEY).alias(f"{prefix}rech_amount"),
+        F.avg(F.when(cur, q)).alias(f"{prefix}rech_avg_qty"),
+        _mean_money(cur, a).alias(f"{prefix}rech_avg_amount"),
     ]
 
 
-def weekday_columns(cur: Column) -> list[Column]:
+def weekday_columns(cur: Column, qty: str = "qty", amount: str = "amount", prefix: str = "") -> list[Column]:
     """Current-week count and amount per weekday, 0 (not NULL) without rows."""
-    qty, amount = F.col("qty"), F.col("amount")
+    q, a = F.col(qty), F.col(amount)
     zero_money = F.lit(0).cast(schemas.MONEY)
     day = F.col("weekday")
     out = []
     for i, name in enumerate(schemas.WEEKDAYS, start=1):
-        out.append(F.sum(F.when(cur & (day == i), qty).otherwise(F.lit(0))).alias(f"rech_qty_{name}"))
+        out.append(F.sum(F.when(cur & (day == i), q).otherwise(F.lit(0))).alias(f"{prefix}rech_qty_{name}"))
     for i, name in enumerate(schemas.WEEKDAYS, start=1):
-        cell = F.sum(F.when(cur & (day == i), amount).otherwise(zero_money))
-        out.append(cell.cast(schemas.MONEY).alias(f"rech_amount_{name}"))
+        cell = F.sum(F.when(cur & (day == i), a).otherwise(zero_money))
+        out.append(cell.cast(schemas.MONEY).alias(f"{prefix}rech_amount_{name}"))
     return out
 
 
-def last_date_column() -> Column:
-    """Latest top-up day over the whole lookback."""
-    return F.max("activity_date").alias("rech_last_date")
+def last_date_column(present: Column | None = None, prefix: str = "") -> Column:
+    """Latest top-up day over the whole lookback (of rows where ``present`` holds)."""
+    day = F.col("activity_date") if present is None else F.when(present, F.col("activity_date"))
+    return F.max(day).alias(f"{prefix}rech_last_date")
 
 
-def band_columns(weeks: Column, averages: bool = True, tickets: bool = True) -> list[Column]:
+def band_columns(
+    weeks: Column,
+    averages: bool = True,
+    tickets: bool = True,
+    qty: str = "qty",
+    amount: str = "amount",
+    prefix: str = "",
+) -> list[Column]:
     """Per band: mean count and amount per row, and mean of per-row tickets.
 
     The ticket is the mean of ``amount / qty`` over rows, not the ratio of
     the sums.  A zero ``qty`` gives a NULL ratio, which the mean skips.
     """
-    qty, amount = F.col("qty"), F.col("amount")
+    q, a = F.col(qty), F.col(amount)
     out = []
     for i, (first, last) in enumerate(BANDS.values(), start=1):
         cond = weeks.between(first, last)
         if averages:
-            out.append(F.avg(F.when(cond, qty)).alias(f"rech_avg_qty_x{i}"))
-            out.append(_mean_money(cond, amount).alias(f"rech_avg_amount_x{i}"))
+            out.append(F.avg(F.when(cond, q)).alias(f"{prefix}rech_avg_qty_x{i}"))
+            out.append(_mean_money(cond, a).alias(f"{prefix}rech_avg_amount_x{i}"))
         if tickets:
-            ratio = F.try_divide(amount.cast("double"), qty)
-            out.append(F.avg(F.when(cond, ratio)).alias(f"rech_ticket_x{i}"))
+            ratio = F.try_divide(a.cast("double"), q)
+            out.append(F.avg(F.when(cond, ratio)).alias(f"{prefix}rech_ticket_x{i}"))
     return out
 
 
-def feature_columns() -> list[Column]:
-    """All 28 recharge features, in output order, over facts with ``cutoff``."""
+def feature_columns(qty: str = "qty", amount: str = "amount", prefix: str = "") -> list[Column]:
+    """All 28 recharge features, in output order, over facts with ``cutoff``.
+
+    ``qty`` and ``amount`` name the measure columns; rows where they are
+    NULL count as absent.  ``prefix`` is put before every output name.
+    """
     weeks = weeks_back()
     cur = weeks == 0
+    present = None if qty == "qty" else F.col(qty).isNotNull()
     return (
-        week_total_columns(cur)
-        + weekday_columns(cur)
-        + [last_date_column()]
-        + band_columns(weeks)
+        week_total_columns(cur, qty, amount, prefix)
+        + weekday_columns(cur, qty, amount, prefix)
+        + [last_date_column(present, prefix)]
+        + band_columns(weeks, qty=qty, amount=amount, prefix=prefix)
     )
 
 

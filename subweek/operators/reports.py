@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from subweek import schemas
@@ -122,31 +123,74 @@ def late_arrivals(kept_topups: DataFrame, first, last, lag_days: int = 2) -> Dat
     )
 
 
-def feature_changes(on_time: DataFrame, rebuilt: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
-    """Rows a rebuild adds (NEW) or changes (CHANGED), NULL equal to NULL.
+def _differs(c: str, prefix: str) -> Column:
+    """Column ``c`` differs from ``prefix + c``; NULL equals NULL, means within 1e-9."""
+    new, prev = F.col(c), F.col(f"{prefix}{c}")
+    equal = new.eqNullSafe(prev)
+    if c.startswith(("rech_avg", "rech_ticket")):
+        # Means of the same rows may differ in the last bits when summed in
+        # another order; that is not a change.
+        close = F.abs(new - prev) <= F.lit(1e-9) * F.greatest(F.lit(1.0), F.abs(new))
+        equal = equal | F.coalesce(close, F.lit(False))
+    return ~equal
+
+
+def features_both_ways(kept_topups: DataFrame, cutoffs, lag_days: int) -> DataFrame:
+    """Recharge features per cutoff from all kept top-ups and, as ``ontime_*``,
+    from only those a build ``lag_days`` after the cutoff could see.
+
+    Events are grouped per subscriber, day and first visible cutoff
+    (``visible_from``: the first Sunday ``W`` with ``W + lag`` on or after
+    the event's earliest delivery).  Each subscriber-day keeps its full
+    totals and the short list of its visibility groups; after the day is
+    attached to its cutoffs, the on-time totals are the sum of the groups
+    visible by then.  Both feature sets then come out of one aggregation --
+    no join, and only daily-sized data is shuffled before the expansion.
+    """
+    money = T.DecimalType(38, 2)
+    visible_from = dates.week_end(F.date_sub(F.col("delivery_date"), lag_days))
+    groups = kept_topups.withColumn("v", visible_from).groupBy(*KEYS, "activity_date", "v").agg(
+        F.count(F.lit(1)).alias("q"), F.sum("amount").cast(money).alias("a")
+    )
+    days = groups.groupBy(*KEYS, "activity_date").agg(
+        F.sum("q").alias("qty"),
+        F.sum("a").cast(schemas.MONEY).alias("amount"),
+        F.collect_list(F.struct("v", "q", "a")).alias("vis"),
+    ).select(
+        *KEYS,
+        "activity_date",
+        dates.week_end("activity_date").alias("week_end"),
+        dates.iso_weekday("activity_date").alias("weekday"),
+        "qty",
+        "amount",
+        "vis",
+    )
+    facts = recharge.attach_cutoffs(days, cutoffs)
+    seen = F.filter("vis", lambda g: g["v"] <= F.col("cutoff"))
+    some = F.size(seen) > 0
+    facts = facts.select(
+        "*",
+        F.when(some, F.aggregate(seen, F.lit(0).cast("bigint"), lambda acc, g: acc + g["q"])).alias("qty_ontime"),
+        F.when(
+            some, F.aggregate(seen, F.lit(0).cast(money), lambda acc, g: (acc + g["a"]).cast(money))
+        ).cast(schemas.MONEY).alias("amount_ontime"),
+    ).drop("vis")
+    cols = (
+        recharge.feature_columns()
+        + recharge.feature_columns("qty_ontime", "amount_ontime", prefix="ontime_")
+        + [F.max(F.col("qty_ontime").isNotNull()).alias("ontime_exists")]
+    )
+    return recharge.aggregate_by_cutoff(facts, cols)
 
-    Double-valued means compare with a relative tolerance of 1e-9.
 
-    A single left join of the rebuilt rows to the on-time rows on
-    (week_end, keys); both sides are grouped by the same keys upstream.
-    """
-    join_keys = ["week_end", *keys]
-    feats = [c for c in schemas.RECHARGE_FEATURES]
-    old = on_time.select(*join_keys, *[F.col(c).alias(f"old_{c}") for c in feats], F.lit(True).alias("seen"))
-    both = rebuilt.join(old, join_keys, "left")
-    same = F.lit(True)
-    for c in feats:
-        new, prev = F.col(c), F.col(f"old_{c}")
-        equal = new.eqNullSafe(prev)
-        if c.startswith(("rech_avg", "rech_ticket")):
-            # Means of the same rows may differ in the last bits when summed
-            # in another order; that is not a change.
-            close = F.abs(new - prev) <= F.lit(1e-9) * F.greatest(F.lit(1.0), F.abs(new))
-            equal = equal | F.coalesce(close, F.lit(False))
-        same = same & equal
-    change = F.when(F.col("seen").isNull(), "NEW").when(~same, "CHANGED")
+def rebuild_changes(both: DataFrame) -> DataFrame:
+    """NEW when the on-time build had no row, CHANGED when any feature differs."""
+    changed = F.lit(False)
+    for c in schemas.RECHARGE_FEATURES:
+        changed = changed | _differs(c, "ontime_")
+    change = F.when(~F.col("ontime_exists"), "NEW").when(changed, "CHANGED")
     return both.withColumn("change", change).where(F.col("change").isNotNull()).select(
-        "week_end", *keys, "change"
+        "week_end", *KEYS, "change"
     )
 
 
@@ -230,30 +274,6 @@ def keyed_sample(df: DataFrame, fraction: float, seed: int, keys: Sequence[str])
     return df.where(u < F.lit(fraction))
 
 
-def recharge_facts_by_cutoff(kept_topups: DataFrame, cutoffs, lag_days: int | None) -> DataFrame:
-    """Lookback facts per cutoff; with ``lag_days``, only what a build then could see.
-
-    Events carry ``visible_from``, the first cutoff whose build (run
-    ``lag_days`` after it) sees their earliest delivery.  Daily rows are
-    formed per cutoff after that filter, so each build's subscriber-day
-    totals include exactly its visible events.
-    """
-    ev = kept_topups
-    if lag_days is None:
-        ev = ev.withColumn("visible_from", F.lit(dt.date(1, 1, 1)))
-    else:
-        ev = ev.withColumn("visible_from", dates.week_end(F.date_sub(F.col("delivery_date"), lag_days)))
-    grouped = ev.groupBy("market_id", "msisdn", "activity_date", "visible_from").agg(
-        F.count(F.lit(1)).alias("qty"), F.sum("amount").alias("amount")
-    ).withColumn("week_end", dates.week_end("activity_date")).withColumn(
-        "weekday", dates.iso_weekday("activity_date")
-    )
-    facts = recharge.attach_cutoffs(grouped, cutoffs).where(F.col("visible_from") <= F.col("cutoff"))
-    return facts.groupBy("market_id", "msisdn", "cutoff", "week_end", "weekday", "activity_date").agg(
-        F.sum("qty").alias("qty"), F.sum("amount").cast(schemas.MONEY).alias("amount")
-    )
-
-
 def model_table_weeks(population: DataFrame, recharge_features: DataFrame, pack_features: DataFrame) -> DataFrame:
     """The model table of several weeks at once, matched on subscriber and week."""
     keys = ["market_id", "msisdn", "week_end"]

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subweek import schemas
 from subweek.functions import dates
 from subweek.operators import control, modeling, packs, recharge, reports, sketches, staging
 from subweek.plans import common
@@ -54,19 +55,22 @@ def late_data_rebuild(
 ) -> DataFrame:
     """Feature rows that a rebuild with late top-ups adds or changes, per cutoff.
 
-    Rebuilt features of the weeks that change are written as their slices
-    of a recharge feature table.
+    Rebuilt and on-time features (events first delivered by cutoff + 2
+    days) come out of one aggregation, stored once; the changes are read
+    from it, and the rebuilt slices of the weeks that changed are written
+    to a recharge feature table.
     """
     cutoffs = dates.sundays(first, last)
-    kept = _kept_topups(spark, root)
-    on_time = recharge.recharge_features_from_facts(
-        reports.recharge_facts_by_cutoff(kept, cutoffs, common.BUILD_LAG_DAYS)
-    )
-    rebuilt = recharge.recharge_features(staging.daily_recharges(kept), cutoffs)
-    changes = reports.feature_changes(on_time, rebuilt)
-    table = storage.fresh_dir(spark, "recharge_features_rebuilt")
-    changed_weeks = changes.select("week_end").distinct()
-    storage.write_partitions(rebuilt.join(changed_weeks, "week_end", "left_semi"), table, "week_end")
+    work = storage.fresh_dir(spark, "late_rebuild")
+    both_rows = reports.features_both_ways(_kept_topups(spark, root), cutoffs, common.BUILD_LAG_DAYS)
+    both = storage.store_partitions(both_rows, f"{work}/both", "week_end")
+    changes = reports.rebuild_changes(both)
+    weeks = [r[0] for r in changes.select("week_end").distinct().collect()]
+    if weeks:
+        rebuilt = both.where(F.col("week_end").isin(weeks)).select(
+            "market_id", "week_end", "msisdn", *schemas.RECHARGE_FEATURES
+        )
+        storage.write_partitions(rebuilt, f"{work}/recharge_features", "week_end")
     return changes
 
 
