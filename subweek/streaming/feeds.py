@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from subweek import schemas
 from subweek.functions import cleaning, dates
-from subweek.operators.staging import first_delivery
+from subweek.operators.staging import first_delivery, known_markets
 from subweek.sources import storage
 from subweek.sources.feeds import CSV_READ, feed_table_schema
 
@@ -95,7 +95,7 @@ def start_ingest(
 
 def _clean_topups(events: DataFrame, market_ids: DataFrame) -> DataFrame:
     return (
-        events.join(F.broadcast(market_ids), "market_id", "left_semi")
+        events.join(market_ids, "market_id", "left_semi")
         .withColumn("msisdn", cleaning.clean_msisdn("msisdn"))
         .where(
             F.col("msisdn").isNotNull()
@@ -110,7 +110,7 @@ def _clean_topups(events: DataFrame, market_ids: DataFrame) -> DataFrame:
 
 def _clean_packs(events: DataFrame, market_ids: DataFrame) -> DataFrame:
     return (
-        events.join(F.broadcast(market_ids), "market_id", "left_semi")
+        events.join(market_ids, "market_id", "left_semi")
         .withColumn("msisdn", cleaning.clean_msisdn("msisdn"))
         .withColumn("pack_type", cleaning.clean_pack_type("pack_type"))
         .where(
@@ -173,7 +173,7 @@ def start_week_totals(
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(events_table)
     )
-    market_ids = markets.select("market_id").where(F.col("market_id").isNotNull()).distinct()
+    market_ids = known_markets(markets)
     if kind == "topup":
         keys = TOPUP_TOTAL_KEYS
         totals = _clean_topups(events, market_ids).groupBy(*keys).agg(
