@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -115,11 +116,15 @@ def _read(spark: SparkSession, store: WeekStore, name: str, schema) -> DataFrame
 def replace_weeks(df: DataFrame, table: str, weeks: list[dt.date]) -> None:
     """Replace the listed week slices with ``df``'s rows; absent weeks become empty.
 
-    The rows are persisted once (recomputed from lineage if an executor is
-    lost), their weeks listed, and one dynamic-overwrite job writes the
-    weeks that have rows; weeks of the list without rows are then
-    overwritten as empty slices.
+    One week is a static overwrite of its partition.  For several, the rows
+    are persisted once (recomputed from lineage if an executor is lost),
+    their weeks listed, and one dynamic-overwrite job writes the weeks that
+    have rows; weeks of the list without rows are then overwritten as empty
+    slices.
     """
+    if len(weeks) == 1:
+        storage.replace_slice(df, table, "week_end", weeks[0])
+        return
     rows = df.where(F.col("week_end").isin(weeks)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         present = {r[0] for r in rows.select("week_end").distinct().collect()}
@@ -132,10 +137,27 @@ def replace_weeks(df: DataFrame, table: str, weeks: list[dt.date]) -> None:
         rows.unpersist()
 
 
+def run_together(*steps) -> None:
+    """Run independent write steps as concurrent Spark jobs; re-raise the first error.
+
+    Spark schedules jobs submitted from several driver threads side by
+    side, so small writes share the cluster instead of queueing.  Every
+    step is waited for before an error is raised.
+    """
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        errors = [f.exception() for f in futures]
+    for err in errors:
+        if err is not None:
+            raise err
+
+
 def stage_weeks(spark: SparkSession, store: WeekStore, inputs: Inputs, recharge_weeks, pack_weeks) -> None:
     """Write the staged daily tables of the given weeks into the store."""
-    replace_weeks(store.scoped(inputs.recharge_daily), store.table("recharge_daily"), list(recharge_weeks))
-    replace_weeks(store.scoped(inputs.pack_daily), store.table("pack_daily"), list(pack_weeks))
+    run_together(
+        lambda: replace_weeks(store.scoped(inputs.recharge_daily), store.table("recharge_daily"), list(recharge_weeks)),
+        lambda: replace_weeks(store.scoped(inputs.pack_daily), store.table("pack_daily"), list(pack_weeks)),
+    )
 
 
 def lookback_weeks(cutoff: dt.date) -> list[dt.date]:
@@ -155,34 +177,49 @@ def calendar_weeks(spark: SparkSession, tokens: DataFrame, weeks: list[dt.date])
     )
 
 
-def write_features(spark: SparkSession, store: WeekStore, inputs: Inputs, weeks: list[dt.date]) -> None:
-    """Calendar, population and both feature tables of the weeks, from stored staging.
+def write_calendar_and_population(spark: SparkSession, store: WeekStore, inputs: Inputs, weeks: list[dt.date]) -> None:
+    """Calendar and population slices of the weeks (they do not need staging)."""
+    calendar = calendar_weeks(spark, inputs.monthly_tokens, weeks)
+    population = store.scoped(staging.active_population(inputs.snapshots, weeks))
+    run_together(
+        lambda: replace_weeks(calendar, store.table("calendar"), weeks),
+        lambda: replace_weeks(population, store.table("population"), weeks),
+    )
+
+
+def write_features(spark: SparkSession, store: WeekStore, weeks: list[dt.date]) -> None:
+    """Recharge and pack feature slices of the weeks, from the stored staging.
 
     Each table is one job for all the weeks: features of many cutoffs come
     out of one grouped aggregation.
     """
-    replace_weeks(calendar_weeks(spark, inputs.monthly_tokens, weeks), store.table("calendar"), weeks)
-    population = store.scoped(staging.active_population(inputs.snapshots, weeks))
-    replace_weeks(population, store.table("population"), weeks)
     rdaily = _read(spark, store, "recharge_daily", schemas.RECHARGE_DAILY)
-    rf = recharge.recharge_features(rdaily, weeks, keys=store.keys)
-    replace_weeks(rf, store.table("recharge_features"), weeks)
     pdaily = _read(spark, store, "pack_daily", schemas.PACK_DAILY)
+    rf = recharge.recharge_features(rdaily, weeks, keys=store.keys)
     pf = packs.pack_features(pdaily, weeks, keys=store.keys)
-    replace_weeks(pf, store.table("pack_features"), weeks)
+    run_together(
+        lambda: replace_weeks(rf, store.table("recharge_features"), weeks),
+        lambda: replace_weeks(pf, store.table("pack_features"), weeks),
+    )
 
 
 def week_counts(spark: SparkSession, store: WeekStore, weeks: list[dt.date]) -> list[tuple]:
     """Rows stored per week in each of the six tables, as (table, week, rows).
 
     ``recharge_daily`` counts each week's twelve-week lookback, the others
-    the week's own slice.  One grouped count per table; the per-week totals
-    (one row per week) are combined on the driver.
+    the week's own slice.  One grouped count per table, run concurrently;
+    the per-week totals (one row per week) are combined on the driver.
     """
+    per_table: dict[str, dict] = {}
+
+    def count(name: str) -> None:
+        df = spark.read.option("basePath", store.table(name)).parquet(store.table(name))
+        per_table[name] = {r[0]: r[1] for r in df.groupBy("week_end").count().collect()}
+
+    run_together(*[(lambda n=name: count(n)) for name in TABLES])
     out = []
     for name in TABLES:
-        df = spark.read.option("basePath", store.table(name)).parquet(store.table(name))
-        per_week = {r[0]: r[1] for r in df.groupBy("week_end").count().collect()}
+        per_week = per_table[name]
         for w in weeks:
             if name == "recharge_daily":
                 n = sum(per_week.get(x, 0) for x in lookback_weeks(w))
@@ -215,10 +252,12 @@ def build_weeks(spark: SparkSession, store: WeekStore, inputs: Inputs, weeks, st
     """
     weeks = sorted({dates.require_sunday(w) for w in weeks})
     log.info("building weeks %s .. %s into %s", weeks[0], weeks[-1], store.root)
+    steps = [lambda: write_calendar_and_population(spark, store, inputs, weeks)]
     if stage:
         needed = dates.sundays(weeks[0] - dt.timedelta(days=recharge.LOOKBACK_DAYS), weeks[-1])
-        stage_weeks(spark, store, inputs, needed, weeks)
-    write_features(spark, store, inputs, weeks)
+        steps.append(lambda: stage_weeks(spark, store, inputs, needed, weeks))
+    run_together(*steps)
+    write_features(spark, store, weeks)
     mark_weeks(spark, store, weeks)
     log.info("weeks %s .. %s complete", weeks[0], weeks[-1])
 
