@@ -170,14 +170,29 @@ def output_keys(keys: Sequence[str]) -> list[str]:
 
 
 def aggregate_by_cutoff(
-    facts: DataFrame, columns: list[Column], keys: Sequence[str] = DEFAULT_KEYS
+    facts: DataFrame, columns: list[Column], keys: Sequence[str] = DEFAULT_KEYS, single: dt.date | None = None
 ) -> DataFrame:
-    """Group facts by subscriber and cutoff; name the cutoff ``week_end``."""
-    out = facts.groupBy(*keys, "cutoff").agg(*columns).withColumnRenamed("cutoff", "week_end")
+    """Group facts by subscriber and cutoff; name the cutoff ``week_end``.
+
+    With ``single`` (every fact has that one cutoff) the grouping is by the
+    subscriber key alone and ``week_end`` is added as a literal, so the
+    result stays hash-partitioned by the subscriber key and later joins on
+    it need no further shuffle.
+    """
+    if single is not None:
+        out = facts.groupBy(*keys).agg(*columns).withColumn("week_end", F.lit(single))
+    else:
+        out = facts.groupBy(*keys, "cutoff").agg(*columns).withColumnRenamed("cutoff", "week_end")
     names = [c for c in out.columns if c not in keys and c != "week_end"]
     return out.select(*output_keys(keys), *names)
 
 
+def single_cutoff(cutoffs) -> dt.date | None:
+    """The cutoff when exactly one is given, else None."""
+    weeks = _cutoff_list(cutoffs)
+    return weeks[0] if len(weeks) == 1 else None
+
+
 def recharge_features(
     daily: DataFrame, cutoffs, keys: Sequence[str] = DEFAULT_KEYS
 ) -> DataFrame:
@@ -187,7 +202,7 @@ def recharge_features(
     cutoff's twelve weeks; current-week totals and band means are NULL
     without rows, weekday cells are 0.
     """
-    return aggregate_by_cutoff(attach_cutoffs(daily, cutoffs), feature_columns(), keys)
+    return aggregate_by_cutoff(attach_cutoffs(daily, cutoffs), feature_columns(), keys, single_cutoff(cutoffs))
 
 
 def recharge_features_from_facts(facts: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:

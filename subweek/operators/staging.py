@@ -206,12 +206,17 @@ def active_population(
         )
         .where(F.col("market_id").isNotNull() & F.col("msisdn").isNotNull())
     )
-    if len(weeks) > 1:
-        rows = rows.where(F.col("week_end").isin(weeks))
-    latest = rows.groupBy("market_id", "msisdn", "week_end").agg(
+    aggs = [
         F.max("snapshot_date").alias("last_day"),
         F.max(F.when(F.col("active"), F.col("snapshot_date"))).alias("last_active_day"),
-    )
+    ]
+    if len(weeks) > 1:
+        rows = rows.where(F.col("week_end").isin(weeks))
+        latest = rows.groupBy("market_id", "msisdn", "week_end").agg(*aggs)
+    else:
+        # One week: group by the subscriber alone so the result stays
+        # partitioned by it for joins with that week's features.
+        latest = rows.groupBy("market_id", "msisdn").agg(*aggs).withColumn("week_end", F.lit(weeks[0]))
     return latest.where(F.col("last_active_day") == F.col("last_day")).select(
         "market_id", "msisdn", "week_end"
     )
