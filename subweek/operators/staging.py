@@ -87,13 +87,39 @@ def with_market_flag(events: DataFrame, markets: DataFrame) -> DataFrame:
     )
 
 
-def kept_topups(topups: DataFrame, markets: DataFrame) -> DataFrame:
+def _events(events: DataFrame, columns: list[str], unique_events: bool, days) -> DataFrame:
+    """One copy per event, optionally limited to activity dates ``days`` = (first, last).
+
+    With ``unique_events`` (a loaded feed table, each event once) there is
+    nothing to de-duplicate and the date window becomes a literal range on
+    ``event_ts`` that reaches the Parquet reader.  On raw deliveries the
+    window is applied after de-duplication, so the earliest copy still wins.
+    """
+    if unique_events:
+        out = events.select("event_id", *columns, "delivery_date")
+        if days is not None:
+            lo = dt.datetime.combine(dates.as_date(days[0]), dt.time())
+            hi = dt.datetime.combine(dates.as_date(days[1]) + dt.timedelta(days=1), dt.time())
+            ts = F.col("event_ts")
+            out = out.where((ts >= F.lit(lo).cast("timestamp_ntz")) & (ts < F.lit(hi).cast("timestamp_ntz")))
+        return out
+    out = first_delivery(events, columns)
+    if days is not None:
+        day = cleaning.activity_date("event_ts")
+        out = out.where(day.between(F.lit(dates.as_date(days[0])), F.lit(dates.as_date(days[1]))))
+    return out
+
+
+def kept_topups(
+    topups: DataFrame, markets: DataFrame, unique_events: bool = False, days=None
+) -> DataFrame:
     """Top-up events staging keeps, one per ``event_id``, keys cleaned.
 
     Columns: event_id, market_id, msisdn, event_ts, amount, delivery_date
-    (the earliest delivery), activity_date.
+    (the earliest delivery), activity_date.  ``unique_events`` and ``days``
+    as in :func:`_events`.
     """
-    first = first_delivery(topups, ["market_id", "msisdn", "event_ts", "amount"])
+    first = _events(topups, ["market_id", "msisdn", "event_ts", "amount"], unique_events, days)
     ids = known_markets(markets)
     return (
         first.join(ids, "market_id", "left_semi")
@@ -108,9 +134,10 @@ def kept_topups(topups: DataFrame, markets: DataFrame) -> DataFrame:
     )
 
 
-def kept_packs(packs: DataFrame, markets: DataFrame) -> DataFrame:
+def kept_packs(packs: DataFrame, markets: DataFrame, unique_events: bool = False, days=None) -> DataFrame:
     """Pack purchases staging keeps, one per ``event_id``, type normalised."""
-    first = first_delivery(packs, ["market_id", "msisdn", "event_ts", "pack_type", "qty", "amount"])
+    cols = ["market_id", "msisdn", "event_ts", "pack_type", "qty", "amount"]
+    first = _events(packs, cols, unique_events, days)
     ids = known_markets(markets)
     return (
         first.join(ids, "market_id", "left_semi")
@@ -151,20 +178,25 @@ def daily_recharges(kept: DataFrame, extra_keys: list[str] | None = None) -> Dat
     )
 
 
-def stage_recharges(topups: DataFrame, markets: DataFrame) -> DataFrame:
+def stage_recharges(
+    topups: DataFrame, markets: DataFrame, unique_events: bool = False, days=None
+) -> DataFrame:
     """Daily recharge table: one row per market, msisdn and day with kept top-ups.
 
-    ``qty`` counts the kept events, ``amount`` is their exact sum.
+    ``qty`` counts the kept events, ``amount`` is their exact sum.  Pass
+    ``unique_events=True`` when staging from a loaded top-up table, and
+    ``days`` to restage only a window of activity dates.
     """
-    return daily_recharges(kept_topups(topups, markets))
+    return daily_recharges(kept_topups(topups, markets, unique_events, days))
 
 
-def stage_packs(packs: DataFrame, markets: DataFrame) -> DataFrame:
+def stage_packs(packs: DataFrame, markets: DataFrame, unique_events: bool = False, days=None) -> DataFrame:
     """Daily pack table: one row per market, msisdn, day and pack type.
 
     A NULL pack type forms its own group; unlisted types are kept.
+    ``unique_events`` and ``days`` as in :func:`stage_recharges`.
     """
-    kept = kept_packs(packs, markets)
+    kept = kept_packs(packs, markets, unique_events, days)
     daily = kept.groupBy("market_id", "msisdn", "activity_date", "pack_type").agg(
         F.sum("qty").alias("qty"),
         F.sum("amount").cast(schemas.MONEY).alias("amount"),

@@ -102,6 +102,28 @@ class Inputs:
             monthly_tokens=read_table(spark, root, "process_tokens"),
         )
 
+    @classmethod
+    def from_loaded(
+        cls, spark: SparkSession, root: str, topup_table: str, pack_table: str, weeks: list[dt.date]
+    ) -> "Inputs":
+        """Inputs staged from loaded feed tables (each event once) for ``weeks``.
+
+        Only the activity dates the weeks need are read: the lookback of the
+        earliest week through the latest week, as a range that reaches the
+        Parquet reader.  Snapshots, markets and tokens come from ``root``.
+        """
+        weeks = sorted(weeks)
+        days = (weeks[0] - dt.timedelta(days=recharge.LOOKBACK_DAYS + 6), weeks[-1])
+        markets = read_table(spark, root, "markets")
+        topups = storage.read_partitioned(spark, topup_table, schemas.TOPUP_EVENTS, "delivery_date")
+        packs_ = storage.read_partitioned(spark, pack_table, schemas.PACK_PURCHASES, "delivery_date")
+        return cls(
+            recharge_daily=staging.stage_recharges(topups, markets, unique_events=True, days=days),
+            pack_daily=staging.stage_packs(packs_, markets, unique_events=True, days=days),
+            snapshots=read_table(spark, root, "subscriber_snapshots"),
+            monthly_tokens=read_table(spark, root, "process_tokens"),
+        )
+
 
 def _schema(store: WeekStore, full: T.StructType) -> T.StructType:
     if store.market_id is None:
