@@ -184,11 +184,15 @@ def no_recharge_4w_model(
     population = staging.active_population(snapshots, weeks + [w])
     rf = recharge.recharge_features(rdaily, weeks + [w])
     pf = packs.pack_features(pdaily, weeks + [w])
-    abt = reports.model_table_weeks(population, rf, pf)
     labels = reports.no_recharge_labels(population.where(F.col("week_end").isin(weeks)), rdaily, weeks)
-    training = abt.join(labels, ["market_id", "msisdn", "week_end"])
-    model = modeling.train_no_recharge(training)
     folder = storage.fresh_dir(spark, "no_recharge_model")
+    # The learner passes over its input several times; it reads a stored
+    # training table instead of recomputing staging and features each pass.
+    abt = storage.store_partitions(reports.model_table_weeks(population, rf, pf), f"{folder}/abt", "week_end")
+    abt.where(F.col("week_end").isin(weeks)).join(labels, ["market_id", "msisdn", "week_end"]).write.parquet(
+        f"{folder}/training"
+    )
+    model = modeling.train_no_recharge(spark.read.parquet(f"{folder}/training"))
     model.write().save(f"{folder}/model")
     spark.createDataFrame([(t,) for t in weeks], "training_week date").write.parquet(f"{folder}/training_weeks")
     scores = modeling.score_no_recharge(model, abt.where(F.col("week_end") == F.lit(w)))
@@ -205,8 +209,12 @@ def recharge_amount_forecast(
     week is known by then), then forecasts the week after ``cutoff``.
     """
     w = dates.require_sunday(cutoff)
+    folder = storage.fresh_dir(spark, "recharge_forecast")
     weekly = modeling.weekly_amounts(common.staged_recharges(spark, root))
-    weekly = weekly.where(F.col("week_end") <= F.lit(w))
+    weekly.where(F.col("week_end") <= F.lit(w)).write.parquet(f"{folder}/weekly")
+    weekly = spark.read.parquet(f"{folder}/weekly")
     train_at = modeling.training_cutoffs(w, training_weeks)
-    model = modeling.train_forecast(modeling.forecast_training(weekly, train_at))
+    # Stored so the learner's passes read a table, not the staging lineage.
+    modeling.forecast_training(weekly, train_at).write.parquet(f"{folder}/training")
+    model = modeling.train_forecast(spark.read.parquet(f"{folder}/training"))
     return modeling.forecast(model, modeling.forecast_inputs(weekly, [w]))
