@@ -404,3 +404,31 @@ def weekly_launcher(spark: SparkSession, root: str, run_date=LAUNCH_RUN_DATE) ->
     store = _seeded_store(spark, root, "weekly_launch")
     rows = launch(spark, store, Inputs.from_folder(spark, root), run_date)
     return spark.createDataFrame(rows, "stage string, week_end date, status string, rows bigint")
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Command-line weekly run: ``python -m subweek.plans.weekly --tables DIR --store DIR``.
+
+    Builds the week of the last Sunday before ``--run-date`` (default today)
+    into ``--store`` and runs the trend jobs; prints one line per stage and
+    exits with status 1 when a stage failed.
+    """
+    import argparse
+
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--tables", required=True, help="folder of input tables")
+    parser.add_argument("--store", required=True, help="folder of the weekly tables and ledger")
+    parser.add_argument("--run-date", default=dt.date.today().isoformat())
+    parser.add_argument("--market", type=int, default=None, help="build one market, keyed by msisdn")
+    args = parser.parse_args(argv)
+    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
+    spark = SparkSession.builder.appName("subweek-weekly").getOrCreate()
+    store = WeekStore(args.store.rstrip("/"), args.market)
+    rows = launch(spark, store, Inputs.from_folder(spark, args.tables), args.run_date)
+    for stage, week, status, n in rows:
+        print(f"{stage}\t{week}\t{status}\t{n}")
+    return 1 if any(status == "FAILED" for _, _, status, _ in rows) else 0
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())
