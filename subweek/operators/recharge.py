@@ -121,6 +121,18 @@ def last_date_column(present: Column | None = None, prefix: str = "") -> Column:
     return F.max(day).alias(f"{prefix}rech_last_date")
 
 
+def ticket(amount: Column, qty: Column, strict: bool = False) -> Column:
+    """``amount / qty`` of one row.
+
+    A zero ``qty`` gives NULL (skipped by the band mean); with ``strict`` it
+    fails the job instead, for feeds where a zero count is a data error.
+    """
+    ratio = F.try_divide(amount.cast("double"), qty)
+    if strict:
+        return F.when(qty == 0, F.raise_error(F.lit("recharge row with zero count"))).otherwise(ratio)
+    return ratio
+
+
 def band_columns(
     weeks: Column,
     averages: bool = True,
@@ -128,11 +140,12 @@ def band_columns(
     qty: str = "qty",
     amount: str = "amount",
     prefix: str = "",
+    strict: bool = False,
 ) -> list[Column]:
     """Per band: mean count and amount per row, and mean of per-row tickets.
 
     The ticket is the mean of ``amount / qty`` over rows, not the ratio of
-    the sums.  A zero ``qty`` gives a NULL ratio, which the mean skips.
+    the sums (see :func:`ticket` for zero counts).
     """
     q, a = F.col(qty), F.col(amount)
     out = []
@@ -142,12 +155,14 @@ def band_columns(
             out.append(F.avg(F.when(cond, q)).alias(f"{prefix}rech_avg_qty_x{i}"))
             out.append(_mean_money(cond, a).alias(f"{prefix}rech_avg_amount_x{i}"))
         if tickets:
-            ratio = F.try_divide(a.cast("double"), q)
+            ratio = ticket(a, q, strict)
             out.append(F.avg(F.when(cond, ratio)).alias(f"{prefix}rech_ticket_x{i}"))
     return out
 
 
-def feature_columns(qty: str = "qty", amount: str = "amount", prefix: str = "") -> list[Column]:
+def feature_columns(
+    qty: str = "qty", amount: str = "amount", prefix: str = "", strict: bool = False
+) -> list[Column]:
     """All 28 recharge features, in output order, over facts with ``cutoff``.
 
     ``qty`` and ``amount`` name the measure columns; rows where they are
@@ -160,7 +175,7 @@ def feature_columns(qty: str = "qty", amount: str = "amount", prefix: str = "")
         week_total_columns(cur, qty, amount, prefix)
         + weekday_columns(cur, qty, amount, prefix)
         + [last_date_column(present, prefix)]
-        + band_columns(weeks, qty=qty, amount=amount, prefix=prefix)
+        + band_columns(weeks, qty=qty, amount=amount, prefix=prefix, strict=strict)
     )
 
 
@@ -194,7 +209,7 @@ def single_cutoff(cutoffs) -> dt.date | None:
 
 
 def recharge_features(
-    daily: DataFrame, cutoffs, keys: Sequence[str] = DEFAULT_KEYS
+    daily: DataFrame, cutoffs, keys: Sequence[str] = DEFAULT_KEYS, strict: bool = False
 ) -> DataFrame:
     """The 28 recharge features per subscriber and cutoff.
 
@@ -202,7 +217,8 @@ def recharge_features(
     cutoff's twelve weeks; current-week totals and band means are NULL
     without rows, weekday cells are 0.
     """
-    return aggregate_by_cutoff(attach_cutoffs(daily, cutoffs), feature_columns(), keys, single_cutoff(cutoffs))
+    cols = feature_columns(strict=strict)
+    return aggregate_by_cutoff(attach_cutoffs(daily, cutoffs), cols, keys, single_cutoff(cutoffs))
 
 
 def recharge_features_from_facts(facts: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:

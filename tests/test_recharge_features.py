@@ -136,3 +136,10 @@ def test_many_cutoffs_equal_single_runs(daily):
 def test_rejects_a_cutoff_that_is_not_a_sunday(daily):
     with pytest.raises(ValueError):
         recharge.recharge_features(daily, D(2024, 3, 23))
+
+
+def test_strict_mode_fails_on_a_zero_count(daily):
+    with pytest.raises(Exception, match="zero count"):
+        recharge.recharge_features(daily, W, strict=True).collect()
+    ok = daily.where("msisdn <> '5550005'")
+    assert recharge.recharge_features(ok, W, strict=True).count() == 4
