@@ -40,12 +40,17 @@ def _cutoff_list(cutoffs) -> list[dt.date]:
     return weeks
 
 
-def weeks_back(cutoff="cutoff", week="week_end") -> Column:
+def weeks_between(cutoff="cutoff", week="week_end") -> Column:
     """Whole weeks between a fact's week and the cutoff (0 = cutoff week)."""
     c = F.col(cutoff) if isinstance(cutoff, str) else cutoff
     return (F.datediff(c, F.col(week)) / 7).cast("int")
 
 
+def weeks_back() -> Column:
+    """The ``weeks_back`` column that :func:`attach_cutoffs` adds to each fact."""
+    return F.col("weeks_back")
+
+
 def band_of(weeks: Column) -> Column:
     """Band label X1, X2 or X3 of a fact ``weeks`` weeks before its cutoff."""
     expr = None
@@ -58,60 +63,80 @@ def band_of(weeks: Column) -> Column:
 def attach_cutoffs(daily: DataFrame, cutoffs, span_weeks: int = LOOKBACK_WEEKS) -> DataFrame:
     """Pair each fact with every listed cutoff whose lookback holds its week.
 
-    Adds ``cutoff``.  With one cutoff this is a filter on literal bounds;
-    with several it replicates a fact once per cutoff it feeds (at most
-    ``span_weeks``) -- an equi-style expansion that avoids a nested-loop
-    range join against a calendar.
+    Adds ``cutoff`` and ``weeks_back`` (0 for the cutoff week), computed
+    once per fact so the many conditional aggregates only compare it.  With
+    one cutoff this is a filter on literal bounds; with several it
+    replicates a fact once per cutoff it feeds (at most ``span_weeks``) --
+    an equi-style expansion that avoids a nested-loop range join against a
+    calendar.
     """
     weeks = _cutoff_list(cutoffs)
     lo = weeks[0] - dt.timedelta(days=7 * (span_weeks - 1))
     hi = weeks[-1]
     facts = daily.where(F.col("week_end").between(F.lit(lo), F.lit(hi)))
     if len(weeks) == 1:
-        return facts.withColumn("cutoff", F.lit(weeks[0]))
-    ahead = F.explode(F.sequence(F.lit(0), F.lit(span_weeks - 1))).alias("weeks_ahead")
+        return facts.withColumn("cutoff", F.lit(weeks[0])).withColumn("weeks_back", weeks_between())
+    ahead = F.explode(F.sequence(F.lit(0), F.lit(span_weeks - 1))).alias("weeks_back")
     return (
         facts.select("*", ahead)
-        .withColumn("cutoff", F.date_add(F.col("week_end"), F.col("weeks_ahead") * 7))
+        .withColumn("cutoff", F.date_add(F.col("week_end"), F.col("weeks_back") * 7))
         .where(F.col("cutoff").isin(weeks))
-        .drop("weeks_ahead")
     )
 
 
 def lookback_facts(daily: DataFrame, cutoffs) -> DataFrame:
     """Staged daily recharges of each cutoff's twelve weeks, with their band."""
     facts = attach_cutoffs(daily, cutoffs)
-    return facts.withColumn("band", band_of(weeks_back()))
+    return facts.withColumn("band", band_of(weeks_back())).drop("weeks_back")
+
+
+def cents(amount: Column) -> Column:
+    """Money as whole cents in a ``bigint``.
+
+    Sums of ``decimal(18,2)`` widen to ``decimal(28,2)``, which Spark adds
+    with arbitrary-precision arithmetic row by row; whole cents add as
+    plain longs.  The conversion goes through a double, which is exact for
+    any amount below 10^13.
+    """
+    return F.round(amount.cast("double") * F.lit(100.0)).cast("bigint")
+
+
+def money_from_cents(total: Column) -> Column:
+    """A sum of cents back as ``decimal(18,2)``, exactly."""
+    return (total.cast("decimal(20,0)") / F.lit(100)).cast(schemas.MONEY)
 
 
 def _mean_money(cond: Column, money: Column) -> Column:
-    """Exact decimal sum over the rows where ``cond`` holds, divided by their count."""
+    """Exact sum over the rows where ``cond`` holds, divided by their count.
+
+    ``money`` is in cents; the double of the exact total divided by 100 is
+    the same value as the exact decimal sum turned into a double.
+    """
     picked = F.when(cond, money)
-    return F.try_divide(F.sum(picked).cast("double"), F.count(picked))
+    return F.try_divide(F.sum(picked).cast("double") / F.lit(100.0), F.count(picked))
 
 
 def week_total_columns(cur: Column, qty: str = "qty", amount: str = "amount", prefix: str = "") -> list[Column]:
     """Current-week count, amount and their means per subscriber-day."""
-    q, a = F.col(qty), F.col(amount)
+    q, c = F.col(qty), cents(F.col(amount))
     return [
         F.sum(F.when(cur, q)).alias(f"{prefix}rech_qty"),
-        F.sum(F.when(cur, a)).cast(schemas.MONEY).alias(f"{prefix}rech_amount"),
+        money_from_cents(F.sum(F.when(cur, c))).alias(f"{prefix}rech_amount"),
         F.avg(F.when(cur, q)).alias(f"{prefix}rech_avg_qty"),
-        _mean_money(cur, a).alias(f"{prefix}rech_avg_amount"),
+        _mean_money(cur, c).alias(f"{prefix}rech_avg_amount"),
     ]
 
 
 def weekday_columns(cur: Column, qty: str = "qty", amount: str = "amount", prefix: str = "") -> list[Column]:
     """Current-week count and amount per weekday, 0 (not NULL) without rows."""
-    q, a = F.col(qty), F.col(amount)
-    zero_money = F.lit(0).cast(schemas.MONEY)
+    q, c = F.col(qty), cents(F.col(amount))
     day = F.col("weekday")
     out = []
     for i, name in enumerate(schemas.WEEKDAYS, start=1):
         out.append(F.sum(F.when(cur & (day == i), q).otherwise(F.lit(0))).alias(f"{prefix}rech_qty_{name}"))
     for i, name in enumerate(schemas.WEEKDAYS, start=1):
-        cell = F.sum(F.when(cur & (day == i), a).otherwise(zero_money))
-        out.append(cell.cast(schemas.MONEY).alias(f"{prefix}rech_amount_{name}"))
+        cell = F.sum(F.when(cur & (day == i), c).otherwise(F.lit(0).cast("bigint")))
+        out.append(money_from_cents(cell).alias(f"{prefix}rech_amount_{name}"))
     return out
 
 
@@ -127,7 +152,7 @@ def ticket(amount: Column, qty: Column, strict: bool = False) -> Column:
     A zero ``qty`` gives NULL (skipped by the band mean); with ``strict`` it
     fails the job instead, for feeds where a zero count is a data error.
     """
-    ratio = F.try_divide(amount.cast("double"), qty)
+    ratio = F.try_divide(cents(amount).cast("double") / F.lit(100.0), qty)
     if strict:
         return F.when(qty == 0, F.raise_error(F.lit("recharge row with zero count"))).otherwise(ratio)
     return ratio
@@ -148,12 +173,13 @@ def band_columns(
     the sums (see :func:`ticket` for zero counts).
     """
     q, a = F.col(qty), F.col(amount)
+    c = cents(a)
     out = []
     for i, (first, last) in enumerate(BANDS.values(), start=1):
         cond = weeks.between(first, last)
         if averages:
             out.append(F.avg(F.when(cond, q)).alias(f"{prefix}rech_avg_qty_x{i}"))
-            out.append(_mean_money(cond, a).alias(f"{prefix}rech_avg_amount_x{i}"))
+            out.append(_mean_money(cond, c).alias(f"{prefix}rech_avg_amount_x{i}"))
         if tickets:
             ratio = ticket(a, q, strict)
             out.append(F.avg(F.when(cond, ratio)).alias(f"{prefix}rech_ticket_x{i}"))
