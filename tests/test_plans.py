@@ -57,3 +57,19 @@ def test_raw_scans_read_only_needed_columns(spark, small_root):
     plan = plan_text(recharge.recharge_features(common.staged_recharges(spark, small_root), W))
     assert "ReadSchema: struct<event_id:bigint,market_id:int,msisdn:string,event_ts:timestamp_ntz,amount:decimal(18,2),delivery_date:date>" in plan
     assert "channel" not in plan
+
+
+def test_loaded_table_staging_pushes_the_date_window(spark, small_root):
+    from subweek.operators import staging
+    from subweek.sources.tables import read_table
+
+    # The raw table stands in for a loaded one here; only the plan is checked.
+    daily = staging.stage_recharges(
+        read_table(spark, small_root, "topup_events"),
+        read_table(spark, small_root, "markets"),
+        unique_events=True,
+        days=(W - dt.timedelta(days=83), W),
+    )
+    plan = plan_text(daily)
+    assert "GreaterThanOrEqual(event_ts,2024-03-04T00:00)" in plan and "LessThan(event_ts,2024-05-27T00:00)" in plan
+    assert "SortAggregate" not in plan
