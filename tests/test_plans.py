@@ -73,3 +73,10 @@ def test_loaded_table_staging_pushes_the_date_window(spark, small_root):
     plan = plan_text(daily)
     assert "GreaterThanOrEqual(event_ts,2024-03-04T00:00)" in plan and "LessThan(event_ts,2024-05-27T00:00)" in plan
     assert "SortAggregate" not in plan
+
+
+def test_top_k_limits_each_task_before_the_shuffle(spark, small_root):
+    from subweek.operators import reports
+
+    plan = plan_text(reports.top_rechargers(common.staged_recharges(spark, small_root), W, 10))
+    assert plan.count("WindowGroupLimit") >= 2 and "Partial" in plan
