@@ -5,10 +5,11 @@ Each takes a session and the folder that holds the Parquet tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from subweek.llm import contamination, packing, simhash
+from subweek.llm import contamination, language, packing, secrets, simhash, sketches, toxicity
+from subweek.sources.storage import checkpointed
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,3 +37,81 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document's tokens lies in the packed sequences."""
     pieces = packing.pack_documents(_table(spark, folder, "documents"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where secrets stand in each document, known forms counted by kind."""
+    found = secrets.find_secrets(_table(spark, folder, "documents").select("doc_id", "text"))
+    known = F.filter("secrets", lambda s: s["rank"] < len(secrets.KNOWN))
+
+    def count(kind: str):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(secrets.spans_text(known), 256).alias("base_sha256"),
+        secrets.spans_text(F.col("secrets")).alias("spans"),
+    )
+
+
+def next_keys(table: DataFrame, key: str) -> DataFrame:
+    """Each ``key`` with the ``next_key`` in ascending order; the first follows the last.
+
+    Keys are dealt out by range, so each task orders its own and only the
+    first key of each range is compared with the others.
+    """
+    ranges = checkpointed(table.select(key).repartitionByRange(key).withColumn("part", F.spark_partition_id()))
+    firsts = ranges.groupBy("part").agg(F.min(key).alias("first"))
+    following = firsts.withColumn("following", F.coalesce(F.lead("first").over(Window.orderBy("part")), F.min("first").over(Window.partitionBy())))
+    inside = ranges.withColumn("next_key", F.lead(key).over(Window.partitionBy("part").orderBy(key)))
+    return inside.join(F.broadcast(following), "part").select(key, F.coalesce("next_key", "following").alias("next_key"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """How alike each document's sketch is to that of an edited copy and of the next document.
+
+    The edit replaces the last quarter of a text by the beginning of the next one.
+    """
+    documents = _table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    quarter = documents.select("doc_id", F.floor(F.length("text") / 4).cast("int").alias("take"))
+    wanted = next_keys(documents, "doc_id").join(quarter, "doc_id").select(F.col("doc_id").alias("to"), F.col("next_key").alias("doc_id"), "take")
+    heads = documents.join(wanted, "doc_id").select(
+        F.col("to").alias("doc_id"), "take", F.substring(F.col("text"), F.lit(1), F.col("take")).alias("head"), sketches.sketch(F.col("text")).alias("next")
+    )
+    size = F.length("text")
+    edited = documents.join(heads, "doc_id").select(
+        "doc_id", "text", "next", F.concat(F.substring(F.col("text"), F.lit(1), size - F.col("take")), "head").alias("edited")
+    )
+    own = edited.select(
+        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        sketches.sketch(F.col("text")).alias("own"), sketches.sketch(F.col("edited")).alias("changed"), "next",
+    )
+    return own.select(
+        "doc_id", "n_chars", "edited_sha256",
+        sketches.written(F.col("own")).alias("fingerprint"),
+        sketches.written(F.col("changed")).alias("edited_fingerprint"),
+        sketches.resemblance(F.col("own"), F.col("changed")).alias("near_edited"),
+        sketches.resemblance(F.col("own"), F.col("next")).alias("near_next"),
+    )
+
+
+def held_out(key: str = "doc_id") -> Column:
+    """Whether a document belongs to the fifth that models never learn from."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic each document is, by a model learnt from the labelled ones."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.train(documents, _table(spark, folder, "labels"), ~held_out())
+    return toxicity.score(documents, model, report="score").select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, by a model learnt from those whose language is known."""
+    documents = _table(spark, folder, "documents")
+    model = language.train(documents, ~held_out())
+    found = language.identify(documents.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out().alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score")

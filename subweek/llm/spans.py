@@ -18,8 +18,8 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _POWERS = {}
 
 
-def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Yield ``(first, last, data, offsets)`` for runs of texts of about ``limit`` bytes.
+def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES, rows: int = 1 << 30) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Yield ``(first, last, data, offsets)`` for runs of texts of about ``limit`` bytes and at most ``rows`` texts.
 
     A null text reads as an empty one.  ``data`` holds the bytes of rows
     ``first`` to ``last`` (exclusive), ``offsets`` where each row begins and
@@ -35,7 +35,7 @@ def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[in
     first = 0
     while first < len(column):
         last = int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1
-        last = min(max(last, first + 1), len(column))
+        last = min(max(last, first + 1), first + rows, len(column))
         yield first, last, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last
 
@@ -109,3 +109,11 @@ def anchors(grams: np.ndarray, width: int, valid: np.ndarray) -> np.ndarray:
     least = np.where(valid[: len(grams) - width + 1], sliding(grams, width, np.minimum), 0)
     edge = np.zeros(width - 1, np.uint64)
     return np.flatnonzero(sliding(np.concatenate([edge, least, edge]), width, np.maximum) == grams)
+
+
+def lowered(data: np.ndarray) -> np.ndarray:
+    """The bytes with ASCII and Western European (U+00C0 to U+00DE) capitals in lower case."""
+    out = data + ((data >= 65) & (data <= 90)).astype(np.uint8) * 32
+    if len(data):
+        out[1:] += ((data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97)).astype(np.uint8) * 32
+    return out
