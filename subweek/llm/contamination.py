@@ -147,10 +147,9 @@ def find_contamination(
     documents.  Null and empty texts have no words and are clean; items
     without words match nothing; items without an id count as hits only;
     repeated rows are judged alike; every other column is kept as it is
-    (``report`` must be a new name).
+    (one already named ``report`` is replaced).
     """
-    if report in documents.columns:
-        raise ValueError(f"the documents already have a column {report}")
+    documents = documents.drop(report)
     context = documents.sparkSession.sparkContext
     out, at = documents, documents.columns.index(text)
     schema = StructType([*documents.schema.fields, *documents.sparkSession.range(0).select(F.lit(None).cast(REPORT).alias(report)).schema])

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from subweek.llm import contamination, language, packing, secrets, simhash, sketches, toxicity
+from subweek.llm import contamination, language, packing, secrets, simhash, sketches, toxicity, webpages
 from subweek.sources.storage import checkpointed
 
 
@@ -115,3 +115,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.train(documents, ~held_out())
     found = language.identify(documents.select("doc_id", "text"), model)
     return found.select("doc_id", held_out().alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = _table(spark, folder, "pages").select("page_id", "url", "html")
+    found = webpages.extract(pages, webpages.train(pages), report="text")
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -122,10 +122,9 @@ def identify(documents: DataFrame, model: LanguageModel | None, text: str = "tex
 
     A text that is null or has no letter is ``und`` with score 0, as is every
     text without a model.  Whole texts are read, repeated rows get equal
-    results, and every other column is kept (``report`` must be a new name).
+    results, and every other column is kept (one already named ``report`` is replaced).
     """
-    if report in documents.columns:
-        raise ValueError(f"the documents already have a column {report}")
+    documents = documents.drop(report)
     sent, at = documents.sparkSession.sparkContext.broadcast(model), documents.columns.index(text)
     kind = documents.sparkSession.range(0).select(F.lit(None).cast("struct<lang:string,score:double>").alias(report)).schema
 

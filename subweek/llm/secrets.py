@@ -136,11 +136,10 @@ def find_secrets(documents: DataFrame, text: str = "text", report: str = "secret
     (``assign``, ``access``, ``hex``, ``hex_entropy``, ``text_entropy``) and
     ``rank`` (the place of that kind in this list); they are sorted by start
     and rank and may overlap.  Null and empty texts have none, repeated rows
-    have the same ones, and every other column is kept (``report`` must be a
-    new name).
+    have the same ones, and every other column is kept (one already
+    named ``report`` is replaced).
     """
-    if report in documents.columns:
-        raise ValueError(f"the documents already have a column {report}")
+    documents = documents.drop(report)
     whole = F.coalesce(F.col(text).cast("string"), F.lit(""))
     found = [known_secrets(whole, k) for k in range(len(KNOWN))] + [random_strings(whole, k) for k in range(len(CLASSES))]
     return documents.withColumn(report, F.array_sort(F.concat(*found)))

@@ -152,10 +152,9 @@ def score(documents: DataFrame, model: ToxicityModel | None, text: str = "text",
 
     Null and empty texts score as texts without any known word, and every
     text scores 0 without a model.  Whole texts are read, repeated rows get
-    equal scores, and every other column is kept (``report`` must be a new name).
+    equal scores, and every other column is kept (one already named ``report`` is replaced).
     """
-    if report in documents.columns:
-        raise ValueError(f"the documents already have a column {report}")
+    documents = documents.drop(report)
     sent, at = documents.sparkSession.sparkContext.broadcast(model), documents.columns.index(text)
     kind = documents.sparkSession.range(0).select(F.lit(None).cast("double").alias(report)).schema
 
