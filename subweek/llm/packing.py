@@ -9,53 +9,31 @@ one length at a time.
 
 from __future__ import annotations
 
+import base64
 import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from subweek.llm.spans import text_chunks
 
 END_OF_DOCUMENT = 1
 LONGEST = 2048
 
-#: How the byte-level vocabulary splits a text before it merges bytes.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: How the vocabulary splits a text before it merges bytes.
+PIECES = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+#: Strings with an id of their own.
+SPECIAL = {"<|endoftext|>": 50256}
 
 
-class TokenBytes(dict):
-    """Token ids of text pieces as little-endian 32-bit bytes, encoded on first use.
-
-    Merges never cross pieces, so a piece has the same ids in every text.
-    """
-
-    MOST, LONG = 400_000, 64
-
-    def __init__(self, vocabulary: str):
-        super().__init__()
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-
-    def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = self.whole(piece)
-        if len(piece) <= self.LONG:
-            if len(self) >= self.MOST:
-                self.clear()
-            self[piece] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        if any(mark in text for mark in self.special):
-            return self.whole(text)
-        return b"".join(map(self.__getitem__, PIECES.findall(text)))
+def encoder(ranks: bytes) -> tiktoken.Encoding:
+    """A byte-level BPE from lines of a token in base64 and its id."""
+    tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    return tiktoken.Encoding("byte-level", pat_str=PIECES, mergeable_ranks=tokens, special_tokens=SPECIAL)
 
 
 def binary_pieces(tokens: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
@@ -76,9 +54,9 @@ def pack_documents(
 ) -> DataFrame:
     """Sequences of every document: its tokens in pieces of power-of-two length.
 
-    ``vocabulary_file`` is a byte-level BPE in the tokenizers library's JSON
-    form (default: ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``), read once by
-    the session and sent to the tasks.  Returns one row per piece: the key,
+    ``vocabulary_file`` is a byte-level BPE as ranks (default:
+    ``byte_bpe_50k.tiktoken`` in ``$TOKENIZER_DIR``), read once by the session
+    and sent to the tasks.  Returns one row per piece: the key,
     ``start`` (tokens of the document before it), ``length``, ``ids``
     (little-endian unsigned 32-bit), ``doc_tokens`` (with the end token),
     ``sequence_id`` and ``offset`` (0: each piece fills its sequence).
@@ -88,18 +66,18 @@ def pack_documents(
     """
     if longest < 1 or longest & (longest - 1):
         raise ValueError(f"the longest sequence must be a power of two, not {longest}")
-    path = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    with open(path, encoding="utf-8") as f:
+    path = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(path, "rb") as f:
         vocabulary = documents.sparkSession.sparkContext.broadcast(f.read())
     end = np.array([end_token], "<u4").tobytes()
     source = documents.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = TokenBytes(vocabulary.value).encode
+        encode = encoder(vocabulary.value).encode_to_numpy
         for batch in batches:
             for first, last, data, offsets in text_chunks(batch.column("text")):
                 raw, cuts = data.tobytes(), offsets.tolist()
-                ids = [encode(raw[a:b].decode()) + end for a, b in zip(cuts, cuts[1:])]
+                ids = [encode(raw[a:b].decode(), allowed_special="all").astype("<u4").tobytes() + end for a, b in zip(cuts, cuts[1:])]
                 tokens = np.array([len(x) // 4 for x in ids])
                 rows, lengths = binary_pieces(tokens, longest)
                 ends = np.cumsum(lengths)
