@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from subweek.llm import contamination, language, packing, secrets, simhash, sketches, toxicity, webpages
+from subweek.llm import contamination, language, packing, repeats, secrets, simhash, sketches, toxicity, webpages
 from subweek.sources.storage import checkpointed
 
 
@@ -122,3 +122,15 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = _table(spark, folder, "pages").select("page_id", "url", "html")
     found = webpages.extract(pages, webpages.train(pages), report="text")
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def unrepeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 20 words that occur earlier."""
+    kept = repeats.without_repeated_words(_table(spark, folder, "documents"))
+    return kept.select("doc_id", F.col("n_symbols").alias("n_words"), "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def unrepeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 200 bytes that occur anywhere else."""
+    kept = repeats.without_repeated_bytes(_table(spark, folder, "documents"))
+    return kept.select("doc_id", F.col("n_symbols").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -90,25 +90,16 @@ def mixed(h: np.ndarray) -> np.ndarray:
 BYTE_VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256, np.uint64)
 
 
-def sliding(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
-    """``choose`` (minimum or maximum) over each run of ``width`` values."""
-    span = 1
-    while 2 * span <= width:
-        values, span = choose(values[:-span], values[span:]), 2 * span
-    return choose(values[: len(values) - (width - span)], values[width - span :]) if width > span else values
-
-
-def anchors(grams: np.ndarray, width: int, valid: np.ndarray) -> np.ndarray:
-    """Positions of the least gram hash of every valid window of ``width`` grams.
-
-    The choice depends on a window's content alone, so equal windows have
-    their anchors at equal places.  ``valid[i]``: the window at ``i`` lies in one text.
-    """
-    if len(grams) < width:
-        return np.zeros(0, np.int64)
-    least = np.where(valid[: len(grams) - width + 1], sliding(grams, width, np.minimum), 0)
-    edge = np.zeros(width - 1, np.uint64)
-    return np.flatnonzero(sliding(np.concatenate([edge, least, edge]), width, np.maximum) == grams)
+def least_places(values: np.ndarray, width: int) -> np.ndarray:
+    """Where the least of each run of ``width`` values is, the first one of equals."""
+    least, place, span = values, np.arange(len(values), dtype=np.int32), 1
+    while span < width:
+        # Two runs of ``span`` values that overlap cover any length up to twice that.
+        step = min(span, width - span)
+        less = least[step:] < least[:-step]
+        least, place = np.where(less, least[step:], least[:-step]), np.where(less, place[step:], place[:-step])
+        span += step
+    return place
 
 
 def lowered(data: np.ndarray) -> np.ndarray:
