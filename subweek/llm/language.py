@@ -45,7 +45,8 @@ def presence(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def _unit(x: np.ndarray) -> np.ndarray:
     x = x.astype(np.float32)
-    return x / np.sqrt(np.maximum(x.sum(1, keepdims=True), 1))
+    x /= np.sqrt(np.maximum(x.sum(1, keepdims=True), 1))
+    return x
 
 
 @dataclass
