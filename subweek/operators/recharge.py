@@ -95,10 +95,11 @@ def cents(amount: Column) -> Column:
 
     Sums of ``decimal(18,2)`` widen to ``decimal(28,2)``, which Spark adds
     with arbitrary-precision arithmetic row by row; whole cents add as
-    plain longs.  The conversion goes through a double, which is exact for
-    any amount below 10^13.
+    plain longs.  The conversion goes through a double where that is exact,
+    below 10^13, and through decimals for larger amounts.
     """
-    return F.round(amount.cast("double") * F.lit(100.0)).cast("bigint")
+    small = F.round(amount.cast("double") * F.lit(100.0)).cast("bigint")
+    return F.when(F.abs(amount) >= F.lit(10**13), (amount * F.lit(100)).cast("bigint")).otherwise(small)
 
 
 def money_from_cents(total: Column) -> Column:

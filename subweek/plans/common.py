@@ -20,6 +20,10 @@ FIRST_WEEK = dt.date(2024, 1, 7)
 LAST_WEEK = dt.date(2024, 6, 30)
 # Recharge backfills start once a full twelve-week lookback is covered.
 RECHARGE_BACKFILL_FIRST = dt.date(2024, 3, 31)
+# First Sunday whose twelve-week lookback lies in the event period.
+FIRST_MODEL_WEEK = dt.date(2024, 3, 24)
+# Last Sunday with four complete weeks after it.
+LAST_LABEL_WEEK = dt.date(2024, 6, 2)
 # First Sunday whose week is fully covered by the snapshot retention.
 SNAPSHOT_FIRST_WEEK = dt.date(2024, 4, 14)
 

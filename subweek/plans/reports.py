@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subweek import schemas
-from subweek.functions import dates
+from subweek.functions import cleaning, dates
 from subweek.operators import control, modeling, packs, recharge, reports, sketches, staging
 from subweek.plans import common
 from subweek.sources import storage
@@ -122,10 +122,55 @@ def model_abt(spark: SparkSession, root: str, cutoff=common.DEFAULT_CUTOFF) -> D
 def no_recharge_4w_label(spark: SparkSession, root: str, cutoff=common.DEFAULT_CUTOFF) -> DataFrame:
     """Whether each active subscriber makes no top-up in the next four weeks."""
     w = dates.require_sunday(cutoff)
+    if w > common.LAST_LABEL_WEEK:
+        raise ValueError(f"the four weeks after {w} are not complete; the last cutoff is {common.LAST_LABEL_WEEK}")
     population = staging.active_population(read_table(spark, root, "subscriber_snapshots"), w)
     return reports.no_recharge_label(population, common.staged_recharges(spark, root), w)
 
 
+def _all_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """The daily snapshots of the whole period, archived ones included."""
+    return read_table(spark, root, "subscriber_snapshots").unionByName(read_table(spark, root, "snapshot_archive"))
+
+
+def no_recharge_4w_label_backfill(
+    spark: SparkSession, root: str, first=common.FIRST_WEEK, last=common.LAST_LABEL_WEEK
+) -> DataFrame:
+    """The no-recharge label of every cutoff whose four following weeks are complete."""
+    weeks = dates.sundays(first, last)
+    population = staging.active_population(_all_snapshots(spark, root), weeks)
+    return reports.no_recharge_labels(population, common.staged_recharges(spark, root), weeks)
+
+
+def model_abt_backfill(
+    spark: SparkSession, root: str, first=common.FIRST_MODEL_WEEK, last=common.LAST_WEEK
+) -> DataFrame:
+    """The model table of every cutoff with a full lookback, one stored slice per week."""
+    weeks = dates.sundays(first, last)
+    population = staging.active_population(_all_snapshots(spark, root), weeks)
+    rf = recharge.recharge_features(common.staged_recharges(spark, root), weeks)
+    pf = packs.pack_features(common.staged_packs(spark, root), weeks)
+    out = reports.model_table_weeks(population, rf, pf)
+    return storage.store_partitions(out, storage.fresh_dir(spark, "model_abt_backfill"), "week_end")
+
+
+def adjustment_week_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Count and signed amount of balance adjustments per subscriber, week and reason."""
+    events, markets = (read_table(spark, root, t) for t in ("adjustment_events", "markets"))
+    kept = (
+        staging.first_delivery(events)
+        .withColumns({"msisdn": cleaning.clean_msisdn("msisdn"), "week_end": dates.week_end(cleaning.activity_date())})
+        .withColumn("reason_code", F.upper(F.trim("reason_code")))
+        .withColumn("reason_code", F.when(F.col("reason_code") != "", F.col("reason_code")))
+        .where("msisdn is not null and week_end is not null and amount is not null")
+        .join(markets.select("market_id"), "market_id", "left_semi")
+    )
+    out = kept.groupBy("market_id", "msisdn", "week_end", "reason_code").agg(
+        F.count("*").alias("adjustments"), F.sum("amount").cast("decimal(18,2)").alias("amount")
+    )
+    return storage.store_partitions(out, storage.fresh_dir(spark, "adjustment_week_totals"), "week_end")
+
+
 def sampled_abt(
     spark: SparkSession,
     root: str,

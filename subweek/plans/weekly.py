@@ -315,15 +315,13 @@ def weekly_build_single(
     return counts_frame(spark, build_week(spark, store, Inputs.from_folder(spark, root), cutoff))
 
 
-def backfill_weeks(
-    spark: SparkSession, store: WeekStore, inputs: Inputs, weeks: list[dt.date], batch_weeks: int = 13
-) -> list[tuple]:
+def backfill_weeks(spark: SparkSession, store: WeekStore, inputs: Inputs, weeks: list[dt.date]) -> list[tuple]:
     """Build weeks in order, skipping those whose token is already in the ledger.
 
-    Weeks without a token are built in batches of ``batch_weeks``, earliest
-    first; each batch writes every table in one job per table and then
-    appends its tokens.  A restart after a stop resumes at the first week
-    without a token and never rebuilds a finished week.
+    The daily tables are staged once, for the weeks that no finished build
+    has stored.  Then each week without a token is built and marked before
+    the next one starts, so a restart after a stop resumes at the first week
+    without a token and rewrites nothing of a finished one.
     """
     held = {
         r[0]
@@ -331,9 +329,13 @@ def backfill_weeks(
         .select("process_date")
         .collect()
     }
-    todo = [w for w in weeks if w not in held]
-    for i in range(0, len(todo), batch_weeks):
-        build_weeks(spark, store, inputs, todo[i : i + batch_weeks])
+    todo = sorted(w for w in weeks if w not in held)
+    if todo:
+        settled = {day for w in held for day in lookback_weeks(w)}
+        needed = dates.sundays(todo[0] - dt.timedelta(days=recharge.LOOKBACK_DAYS), todo[-1])
+        stage_weeks(spark, store, inputs, [w for w in needed if w not in settled], todo)
+    for week in todo:
+        build_weeks(spark, store, inputs, [week], stage=False)
     skipped = [w for w in weeks if w in held]
     if skipped:
         log.info("weeks already built, skipped: %s", ", ".join(str(w) for w in skipped))
@@ -367,7 +369,10 @@ def replace_week_slice(spark: SparkSession, root: str) -> DataFrame:
 def _trend_from(store: WeekStore, inputs: Inputs, week: dt.date, after: dt.date, suffix: str, spark) -> DataFrame:
     if not control.has_token(ledger.read_ledger(spark, store.ledger), control.WEEKLY, week):
         raise RuntimeError(f"no weekly token for {week.isoformat()}")
-    return reports.trend(inputs.recharge_daily, inputs.pack_daily, after, week, suffix)
+    # The build has stored the recharges of the whole lookback, but packs of its own week only.
+    recharges = _read(spark, store, "recharge_daily", schemas.RECHARGE_DAILY)
+    trend = reports.trend(recharges, store.scoped(inputs.pack_daily), after, week, suffix, store.keys)
+    return storage.store_slice(trend, store.table(f"trend_{suffix}"), "week_end", week)
 
 
 def launch(spark: SparkSession, store: WeekStore, inputs: Inputs, run_date) -> list[tuple]:

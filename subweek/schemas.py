@@ -115,6 +115,7 @@ TABLES = {
     "markets": MARKETS,
     "process_tokens": PROCESS_TOKENS,
     "subscriber_snapshots": SUBSCRIBER_SNAPSHOTS,
+    "snapshot_archive": SUBSCRIBER_SNAPSHOTS,
     "topup_events": TOPUP_EVENTS,
     "pack_purchases": PACK_PURCHASES,
     "adjustment_events": ADJUSTMENT_EVENTS,

@@ -13,6 +13,7 @@ INPUT_TABLES = (
     "markets",
     "process_tokens",
     "subscriber_snapshots",
+    "snapshot_archive",
     "topup_events",
     "pack_purchases",
     "adjustment_events",

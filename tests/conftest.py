@@ -8,10 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-
-def data_root() -> str:
-    """Folder that holds the sf0.001, sf0.01 and sf0.1 table folders."""
-    return os.environ["TEST_DATA_DIR"]
+from folders import data_root
 
 
 @pytest.fixture(scope="session")
@@ -29,7 +26,6 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", work)
         session.sparkContext.setCheckpointDir(work)
     yield session
 
