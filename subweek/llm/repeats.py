@@ -3,10 +3,12 @@
 A passage is a window of so many symbols (words or bytes).  The least hash of
 the short grams inside a window depends on its content alone, so equal
 windows always meet under it.  Neighbouring windows around the same least gram
-form a run; runs are compared by one hash of all they cover, and only where
-different runs meet are their windows compared one by one.  So a fraction of
-all windows travels between tasks, and no task sees more than the runs that
-share a gram.
+form a run.  Exact copies of a run are merged by one hash of all it covers.
+Where different runs meet under a gram, their passages are searched for common
+windows: words by a suffix automaton of the passages before, bytes by the
+sorted suffixes of all of them, aligned at the gram.  So the search is dealt out by gram, only
+passages that may repeat travel between tasks, and no task sees more than
+those that share a gram.
 """
 
 from __future__ import annotations
@@ -19,7 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from subweek.llm.automata import earlier_matches
 from subweek.llm.spans import BYTE_VALUES, byte_table, least_places, mixed, running, span_hash, text_chunks, words
+from subweek.llm.transform import shared_windows
 from subweek.sources.storage import fresh_dir
 
 #: Bytes read at a time; hashes take up to a hundred times as much.
@@ -27,23 +31,60 @@ CHUNK = 1 << 20
 BLANK = bytes([32, *range(9, 14)])
 WORD_BYTES = byte_table(BLANK)
 
-#: From UTF-8 bytes and where texts begin: a value for each symbol and the number of symbols before each text.
-Symbols = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+#: From UTF-8 bytes and where texts begin: where each symbol begins and ends, and the number of symbols before each text.
+Places = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+#: From the runs of passages, sorted, where the least gram stands in each, and their bytes:
+#: passage and first symbol of every repeated window, sorted.
+Search = Callable[[np.ndarray, np.ndarray, list[bytes], int], tuple[np.ndarray, np.ndarray]]
 
+#: Passages whose suffixes are sorted together, more if more share a gram.
+COLLECTION = 2000
 
-def byte_symbols(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return BYTE_VALUES[data], offsets
 
+def byte_places(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    at = np.arange(len(data) + 1)
+    return at[:-1], at[1:], offsets
 
-def word_symbols(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    start, end, before = words(data, offsets, WORD_BYTES)
-    return span_hash(running(BYTE_VALUES[data]), start, end), before
+
+def word_places(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return words(data, offsets, WORD_BYTES)
+
+
+def symbols(data: np.ndarray, begin: np.ndarray, end: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A value for each symbol, and the number of symbols before each text."""
+    single = len(begin) == len(data)
+    return BYTE_VALUES[data] if single else span_hash(running(BYTE_VALUES[data]), begin, end), before
+
+
+def words_seen_before(run: np.ndarray, lead: np.ndarray, passages: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Windows of words that start earlier too, by a suffix automaton for each run."""
+    row, at = [], []
+    cuts = np.flatnonzero(np.diff(run, prepend=run[:1] - 1, append=run[-1:] + 1)).tolist()
+    for first, last in zip(cuts, cuts[1:]):
+        for k, lengths in enumerate(earlier_matches(p.split() for p in passages[first:last]), first):
+            found = [i - window + 1 for i, n in enumerate(lengths) if n >= window]
+            row += [k] * len(found)
+            at += found
+    return np.array(row, np.int64), np.array(at, np.int64)
+
+
+def bytes_seen_twice(run: np.ndarray, lead: np.ndarray, passages: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Windows of bytes that start elsewhere too, by the sorted suffixes of passages aligned at their least gram."""
+    found = [np.zeros((2, 0), np.int64)]
+    first = 0
+    while first < len(run):
+        last = int(np.searchsorted(run, run[min(first + COLLECTION, len(run)) - 1], "right"))
+        row, at = shared_windows(passages[first:last], lead[first:last], window)
+        found.append(np.stack([row + first, at]))
+        first = last
+    row, at = np.concatenate(found, axis=1)
+    return row, at
 
 
 def window_runs(values: np.ndarray, before: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, ...]:
-    """Least gram, text, start, number of windows and content hash of every run."""
+    """Least gram, text, start, number of windows, content hash and symbols before the least gram of every run."""
     if len(values) < window:
-        return tuple(np.zeros((5, 0), np.int64))
+        return tuple(np.zeros((6, 0), np.int64))
     sums = running(values)
     at = np.arange(len(values) - gram + 1)
     grams = span_hash(sums, at, at + gram)
@@ -56,7 +97,7 @@ def window_runs(values: np.ndarray, before: np.ndarray, window: int, gram: int)
     count = np.diff(np.append(first, len(inside)))
     start = inside[first]
     content = mixed(span_hash(sums, start, start + count - 1 + window) + count.astype(np.uint64))
-    return grams[least[start]].view(np.int64), text[start], start - before[text[start]], count, content.view(np.int64)
+    return grams[least[start]].view(np.int64), text[start], start - before[text[start]], count, content.view(np.int64), least[start] - start
 
 
 def same_as_before(*columns: np.ndarray) -> np.ndarray:
@@ -114,7 +155,7 @@ def _codes(docs) -> np.ndarray:
 
 
 def repeated_spans(
-    documents: DataFrame, key: str, text: str, symbols: Symbols, window: int, gram: int, first_stays: bool
+    documents: DataFrame, key: str, text: str, places: Places, search: Search, window: int, gram: int, first_stays: bool
 ) -> DataFrame:
     """For each key an array ``spans`` (``lo``, ``hi``: symbols, end exclusive) of what windows cover that occur elsewhere.
 
@@ -128,7 +169,7 @@ def repeated_spans(
         for batch in batches:
             for first, last, data, offsets in text_chunks(batch.column("text"), CHUNK):
                 docs = batch.column("doc").slice(first, last - first)
-                run, row, start, count, content = window_runs(*symbols(data, offsets), window, gram)
+                run, row, start, count, content, lead = window_runs(*symbols(data, *places(data, offsets)), window, gram)
                 repeat, speaks = verdicts(run, content, _codes(docs)[row], start, first_stays)
                 # Copies inside the chunk are settled here, so that a common passage sends few rows.
                 silent = repeat & ~speaks
@@ -136,7 +177,7 @@ def repeated_spans(
                 some = (repeat | speaks) & ~joined
                 count = np.add.reduceat(count, np.flatnonzero(~joined))[np.cumsum(~joined) - 1] if len(count) else count
                 settled = np.where(speaks, run, mixed(run.view(np.uint64) + start.astype(np.uint64)).view(np.int64))
-                columns = [settled, start, count, content, repeat, speaks]
+                columns = [settled, start, count, lead.astype(np.int32), content, repeat, speaks]
                 yield pa.RecordBatch.from_arrays([docs.take(pa.array(row[some])), *(pa.array(c[some]) for c in columns)], RUN_COLUMNS)
 
     def judge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,61 +189,59 @@ def repeated_spans(
             _, which = np.unique(run[at], return_inverse=True)
             ask[at] = speaker & (np.bincount(which, speaker)[which] > 1)
             some = pa.array(gone | ask)
-            out = table.select(["doc", "run", "start", "count"]).append_column("gone", pa.array(gone)).append_column("ask", pa.array(ask))
+            out = table.select(["doc", "run", "start", "count", "lead"]).append_column("gone", pa.array(gone)).append_column("ask", pa.array(ask))
             yield from out.filter(some).to_batches()
 
-    found = source.mapInArrow(list_runs, f"doc {kind}, run long, start long, count long, content long, gone boolean, speaks boolean")
+    found = source.mapInArrow(list_runs, f"doc {kind}, run long, start long, count long, lead int, content long, gone boolean, speaks boolean")
     judged = found.repartition("run").sortWithinPartitions("run").mapInArrow(
-        judge_runs, f"doc {kind}, run long, start long, count long, gone boolean, ask boolean"
+        judge_runs, f"doc {kind}, run long, start long, count long, lead int, gone boolean, ask boolean"
     )
     folder = fresh_dir(documents.sparkSession, "runs")
     judged.write.parquet(folder)
     judged = documents.sparkSession.read.parquet(folder)
-    asked = judged.where("ask").groupBy("doc").agg(F.collect_list(F.struct("run", "start", "count", "gone")).alias("asked"))
+    asked = judged.where("ask").groupBy("doc").agg(F.collect_list(F.struct("run", "start", "count", "lead")).alias("asked"))
 
-    def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, offsets in text_chunks(batch.column("text"), CHUNK):
-                values, before = symbols(data, offsets)
-                sums = running(values)
+                begin, end, before = places(data, offsets)
                 asked = batch.column("asked").slice(first, last - first)
                 row = pc.list_parent_indices(asked).to_numpy()
-                run, start, count, gone = (pc.struct_field(asked.flatten(), k).to_numpy(zero_copy_only=False) for k in range(4))
-                ends = np.cumsum(count)
-                at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(before[row] + start - (ends - count), count)
-                hashes = (span_hash(sums, at, at + window) >> np.uint64(32)).astype(np.uint32)
-                where = pa.py_buffer(np.concatenate([[0], ends * 4]).astype(np.int32))
-                packed = pa.Array.from_buffers(pa.binary(), len(run), [None, where, pa.py_buffer(hashes)])
+                run, start, count, lead = (pc.struct_field(asked.flatten(), k).to_numpy() for k in range(4))
+                at = before[row] + start
+                low, high = begin[at], end[at + count + window - 2]
+                ends = np.cumsum(high - low)
+                inside = np.arange(ends[-1] if len(ends) else 0) + np.repeat(low - (ends - (high - low)), high - low)
+                where = pa.py_buffer(np.concatenate([[0], ends]).astype(np.int32))
+                passages = pa.Array.from_buffers(pa.binary(), len(run), [None, where, pa.py_buffer(data[inside])])
                 docs = batch.column("doc").slice(first, last - first).take(pa.array(row))
-                yield pa.RecordBatch.from_arrays([docs, pa.array(run), pa.array(start), packed, pa.array(gone)], ["doc", "run", "start", "hashes", "gone"])
+                yield pa.RecordBatch.from_arrays([docs, *map(pa.array, (run, start, lead)), passages], ["doc", "run", "start", "lead", "passage"])
 
-    def judge_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def judge_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_runs(batches):
-            packed = table.column("hashes").to_pylist()
-            count = np.array([len(h) // 4 for h in packed])
-            hashes = np.frombuffer(b"".join(packed), np.uint32).astype(np.int64)
-            row = np.repeat(np.arange(len(count)), count)
-            start = table.column("start").to_numpy()
-            at = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count) + start[row]
-            run, gone = table.column("run").to_numpy(), table.column("gone").to_numpy()
-            repeat, _ = verdicts(run[row], hashes, _codes(table.column("doc"))[row], at, first_stays, None if first_stays else gone[row])
-            row, at = row[repeat], at[repeat]
+            run, start, doc = table.column("run").to_numpy(), table.column("start").to_numpy(), _codes(table.column("doc"))
+            order = np.lexsort((start, doc, run))
+            order = order[~same_as_before(run[order], doc[order], start[order])]
+            passages = table.column("passage").take(pa.array(order)).to_pylist()
+            row, at = search(run[order], table.column("lead").to_numpy()[order], passages, window)
             fresh = np.ones(len(row), bool)
             fresh[1:] = (row[1:] != row[:-1]) | (np.diff(at) > 1)
             low = np.flatnonzero(fresh)
-            high = np.append(low[1:], len(row)) - 1
+            high = np.append(low[1:], len(row))[: len(low)] - 1
+            row = order[row]
             docs = table.column("doc").combine_chunks().take(pa.array(row[low]))
-            yield pa.RecordBatch.from_arrays([docs, pa.array(at[low]), pa.array(at[high] + window)] if len(low) else [docs, *[pa.array([], pa.int64())] * 2], ["doc", "lo", "hi"])
+            spans = (start[row[low]] + at[low], start[row[low]] + at[high] + window)
+            yield pa.RecordBatch.from_arrays([docs, *map(pa.array, spans)], ["doc", "lo", "hi"])
 
     close = source.join(asked, "doc").select("doc", "text", "asked").mapInArrow(
-        list_windows, f"doc {kind}, run long, start long, hashes binary, gone boolean"
+        list_passages, f"doc {kind}, run long, start long, lead int, passage binary"
     )
-    partly = close.repartition("run").sortWithinPartitions("run").mapInArrow(judge_windows, f"doc {kind}, lo long, hi long")
+    partly = close.repartition("run").sortWithinPartitions("run").mapInArrow(judge_passages, f"doc {kind}, lo long, hi long")
     wholly = judged.where("gone").select("doc", F.col("start").alias("lo"), (F.col("start") + F.col("count") - 1 + window).alias("hi"))
     return partly.union(wholly).groupBy(F.col("doc").alias(key)).agg(F.collect_list(F.struct("lo", "hi")).alias("spans"))
 
 
-RUN_COLUMNS = ["doc", "run", "start", "count", "content", "gone", "speaks"]
+RUN_COLUMNS = ["doc", "run", "start", "count", "lead", "content", "gone", "speaks"]
 
 
 def covered(size: int, spans) -> np.ndarray:
@@ -252,7 +291,7 @@ def without_repeated_words(documents: DataFrame, key: str = "doc_id", text: str
         kept = [w for w, g in zip(own, gone.tolist()) if not g] if spans else own
         return len(own), int(gone.sum()), int((gone & ~np.append(False, gone[:-1])).sum()) if spans else 0, b" ".join(kept).decode()
 
-    spans = repeated_spans(documents, key, text, word_symbols, window, gram, first_stays=True)
+    spans = repeated_spans(documents, key, text, word_places, words_seen_before, window, gram, first_stays=True)
     return _without(documents, spans, key, text, cut, "string")
 
 
@@ -273,5 +312,5 @@ def without_repeated_bytes(documents: DataFrame, key: str = "doc_id", text: str
         kept = np.frombuffer(raw, np.uint8)[~gone].tobytes() if spans else raw
         return len(raw), int(gone.sum()), int((gone & ~np.append(False, gone[:-1])).sum()) if spans else 0, kept
 
-    spans = repeated_spans(documents, key, text, byte_symbols, window, gram, first_stays=False)
+    spans = repeated_spans(documents, key, text, byte_places, bytes_seen_twice, window, gram, first_stays=False)
     return _without(documents, spans, key, text, cut, "binary")
