@@ -7,6 +7,8 @@ line never reaches one task with its raw rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -15,36 +17,36 @@ from subweek.functions import cleaning
 from subweek.operators import staging
 
 
-def copies_per_delivery(events: DataFrame) -> DataFrame:
+def copies_per_delivery(events: DataFrame, counted: Sequence[str] = ()) -> DataFrame:
     """Per event and delivery: ``copies`` and the event's ``first_delivery_date``.
 
+    The 0/1 columns named in ``counted`` are added up along with the copies.
+
     The rows are hash-partitioned by ``event_id`` once; the count per
     delivery and the window over the event's deliveries both reuse that
     partitioning, so this is a single shuffle.
     """
     per = (
-        events.select("event_id", "delivery_date")
+        events.select("event_id", "delivery_date", *counted)
         .where(F.col("event_id").isNotNull())
         .repartition("event_id")
         .groupBy("event_id", "delivery_date")
-        .agg(F.count(F.lit(1)).alias("copies"))
+        .agg(F.count(F.lit(1)).alias("copies"), *[F.sum(c).alias(c) for c in counted])
     )
     first = F.min("delivery_date").over(Window.partitionBy("event_id"))
     return per.withColumn("first_delivery_date", first)
 
 
-def replayed_rows(events: DataFrame) -> DataFrame:
-    """Deliveries that repeat an event: later deliveries, or extra first copies.
-
-    ``dropped`` is every copy of a later delivery and all but one copy of the
-    first delivery.
-    """
-    per = copies_per_delivery(events)
+def _repeats() -> Column:
+    """Copies that are not an event's first: all of a later delivery, all but one of the first."""
     later = F.col("delivery_date") > F.col("first_delivery_date")
-    dropped = F.when(later, F.col("copies")).otherwise(F.col("copies") - 1)
-    return per.where(later | (F.col("copies") > 1)).select(
-        "event_id", "delivery_date", "first_delivery_date", "copies", dropped.cast("bigint").alias("dropped")
-    )
+    return F.when(later, F.col("copies")).otherwise(F.col("copies") - 1).cast("bigint")
+
+
+def replayed_rows(events: DataFrame) -> DataFrame:
+    """Deliveries that repeat an event, with the number of rows ``dropped`` as repeats."""
+    per = copies_per_delivery(events).withColumn("dropped", _repeats())
+    return per.where("dropped > 0").select("event_id", "delivery_date", "first_delivery_date", "copies", "dropped")
 
 
 def _bad_measure(feed: str) -> Column:
@@ -63,6 +65,7 @@ def delivery_quality(events: DataFrame, markets: DataFrame, feed: str) -> DataFr
     rows, repeat_rows (rows that are not the first copy of their event),
     null_key_rows, unknown_market_rows, late_rows (more than a day after
     the event date), bad_amount_rows.  A row may count in several columns.
+    Flags and copies are counted per event in one pass over the feed.
     """
     flagged = staging.with_market_flag(events, markets)
     msisdn = cleaning.clean_msisdn("msisdn")
@@ -72,29 +75,18 @@ def delivery_quality(events: DataFrame, markets: DataFrame, feed: str) -> DataFr
         F.col("delivery_date") > F.date_add(F.to_date("event_ts"), 1)
     )
 
-    def n(cond: Column) -> Column:
-        return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
-
-    counts = flagged.groupBy("delivery_date").agg(
-        F.count(F.lit(1)).alias("rows"),
-        n(null_key).alias("null_key_rows"),
-        n(unknown).alias("unknown_market_rows"),
-        n(late).alias("late_rows"),
-        n(_bad_measure(feed)).alias("bad_amount_rows"),
-    )
-    repeats = replayed_rows(events).groupBy("delivery_date").agg(
-        F.sum("dropped").cast("bigint").alias("repeat_rows")
-    )
-    out = counts.join(repeats, "delivery_date", "left")
-    return out.select(
-        F.lit(feed).alias("feed"),
-        "delivery_date",
-        "rows",
-        F.coalesce("repeat_rows", F.lit(0)).cast("bigint").alias("repeat_rows"),
-        "null_key_rows",
-        "unknown_market_rows",
-        "late_rows",
-        "bad_amount_rows",
+    flags = {
+        "null_key_rows": null_key,
+        "unknown_market_rows": unknown,
+        "late_rows": late,
+        "bad_amount_rows": _bad_measure(feed),
+    }
+    marked = flagged.withColumns({name: F.when(cond, 1).otherwise(0) for name, cond in flags.items()})
+    per_event = copies_per_delivery(marked, list(flags)).withColumn("repeats", _repeats())
+    return per_event.groupBy(F.lit(feed).alias("feed"), "delivery_date").agg(
+        F.sum("copies").alias("rows"),
+        F.sum("repeats").alias("repeat_rows"),
+        *[F.sum(name).alias(name) for name in flags],
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subweek.operators.staging import MAX_MARKETS
-from subweek.sources.storage import broadcast_if_bounded
+from subweek.sources.storage import broadcast_if_bounded, checkpointed
 
 # Relative standard deviation of the HyperLogLog++ distinct counts: a 5%
 # error is five standard deviations away.
@@ -45,12 +45,13 @@ def heavy_lines(kept_topups: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Lines carrying at least ``min_share`` of their market's top-ups.
 
     Counts per line are a hash aggregate whose partial step folds a hot
-    line's rows in each task before the shuffle; market totals are a second
-    tiny aggregate, broadcast after a size check.  The counts are exact,
-    which is within any error bound of an estimate.
+    line's rows in each task before the shuffle.  They are stored once, and
+    the market totals are added up from them, so the top-ups are read a
+    single time.  The counts are exact, which is within any error bound of
+    an estimate.
     """
-    per_line = kept_topups.groupBy("market_id", "msisdn").agg(F.count(F.lit(1)).alias("events"))
-    totals = kept_topups.groupBy("market_id").agg(F.count(F.lit(1)).alias("n"))
+    per_line = checkpointed(kept_topups.groupBy("market_id", "msisdn").agg(F.count(F.lit(1)).alias("events")))
+    totals = per_line.groupBy("market_id").agg(F.sum("events").alias("n"))
     joined = per_line.join(broadcast_if_bounded(totals, MAX_MARKETS), "market_id")
     share = F.col("events") / F.col("n")
     return joined.where(share >= F.lit(min_share)).select(

@@ -206,7 +206,24 @@ def subscriber_segments(spark: SparkSession, root: str, cutoff=SEGMENT_CUTOFF, k
     """Five behaviour segments per market by k-means on the six band averages."""
     w = dates.require_sunday(cutoff)
     features = recharge.recharge_features(common.staged_recharges(spark, root), w)
-    return modeling.segments(features, k)
+    # Stored, as standardising and the final join each read them again.
+    stored = storage.store_slice(features, storage.fresh_dir(spark, "segment_features"), "week_end", w)
+    return modeling.segments(stored, k)
+
+
+def model_feature_drift(
+    spark: SparkSession, root: str, cutoff=common.DEFAULT_CUTOFF, training_weeks=CLASSIFIER_TRAINING_WEEKS
+) -> DataFrame:
+    """Whether the no-recharge model still fits its input: each feature's shift since training."""
+    w = dates.require_sunday(cutoff)
+    weeks = [dates.require_sunday(t) for t in training_weeks] + [w]
+    rows = reports.model_table_weeks(
+        staging.active_population(read_table(spark, root, "subscriber_snapshots"), weeks),
+        recharge.recharge_features(common.staged_recharges(spark, root), weeks),
+        packs.pack_features(common.staged_packs(spark, root), weeks),
+    )
+    table = storage.store_partitions(rows, storage.fresh_dir(spark, "drift_rows"), "week_end")
+    return modeling.feature_drift(table.where(F.col("week_end").isin(weeks[:-1])), table.where(F.col("week_end") == w))
 
 
 def no_recharge_4w_model(

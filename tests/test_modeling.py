@@ -80,3 +80,30 @@ def test_sample_is_reproducible_and_within_bounds(spark, mid_root):
     for r in full:
         n, f = r["count"], 0.1
         assert abs(kept.get(r.market_id, 0) - n * f) <= 4 * math.sqrt(n * f * (1 - f))
+
+
+def test_drift_matches_the_exact_distributions(spark):
+    from subweek import schemas
+
+    def table(rows):
+        """Model rows with the given recharge counts; every other feature is NULL."""
+        names = [*schemas.RECHARGE_FEATURES, *schemas.PACK_FEATURES]
+        frame = spark.createDataFrame(rows, "market_id int, value double, last date").withColumn("week_end", F.lit(W))
+        given = {"rech_avg_amount_x1": F.col("value"), "rech_last_date": F.col("last")}
+        empty = {n: F.lit(None).cast("date" if n in modeling.DATE_FEATURES else "double") for n in names}
+        return frame.select("market_id", "week_end", *[c.alias(n) for n, c in (empty | given).items()])
+
+    day = W - dt.timedelta(days=3)
+    train = [(1, float(i % 97), day) for i in range(5000)] + [(1, None, None)] * 5000 + [(2, 1.0, day)]
+    score = [(1, float(i % 61) * 1.5, day - dt.timedelta(days=1)) for i in range(3000)] + [(3, 2.0, None)]
+    got = {(r.market_id, r.feature): r for r in modeling.feature_drift(table(train), table(score)).collect()}
+    assert len(got) == 3 * 41
+
+    a, b = ([r[1] for r in rows if r[0] == 1 and r[1] is not None] for rows in (train, score))
+    exact = max(abs(sum(v <= x for v in a) / len(a) - sum(v <= x for v in b) / len(b)) for x in set(a + b))
+    moved = got[1, "rech_avg_amount_x1"]
+    assert abs(moved.ks - exact) <= 0.002 and (moved.train_null_share, moved.score_null_share) == (0.5, 0.0)
+    assert got[1, "rech_last_date"].ks == 1.0
+    absent = got[2, "rech_avg_amount_x1"]
+    assert (absent.train_null_share, absent.score_null_share, absent.ks) == (0.0, None, None)
+    assert got[3, "rech_last_date"].score_null_share == 1.0 and got[3, "rech_last_date"].ks is None
