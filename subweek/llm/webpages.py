@@ -22,13 +22,22 @@ from pyspark.sql.types import StructType
 from subweek.llm.boosting import Trees, boost
 
 #: Elements whose content is never text of the page.
-SILENT = frozenset("script style noscript template head title form button select textarea iframe svg object audio video canvas math".split())
+SILENT = frozenset("script style noscript template title select textarea iframe svg object audio video canvas annotation annotation-xml".split())
 #: Elements that never have an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements of formulas.
+MATH = frozenset(
+    "math annotation annotation-xml maction maligngroup malignmark menclose merror mfenced mfrac mi mlabeledtr mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow "
+    "ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split()
+)
 #: Elements that stand inside a line of text.
-INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = MATH | frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that a new one of the same kind, or one listed with it, ends.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+#: Forms and buttons with fewer characters for each field only label their fields.
+LABEL_CHARS = 60
+#: The sign of these and of all in them; no tag or attribute word has a space.
+LABELS = "field labels"
 #: Words in tags and attributes that speak for main text, and those that speak against it.
 MAIN = frozenset("article main content post entry story body text prose".split())
 ASIDE = frozenset(
@@ -36,18 +45,19 @@ ASIDE = frozenset(
     "sponsor sponsored promo promotion cookie cookies consent notice alert gdpr popup modal overlay comment comments reply replies respond discussion "
     "disqus related recommended share sharing social newsletter subscribe signup login search breadcrumb breadcrumbs pagination pager toolbar "
     "copyright legal disclaimer".split()
-)
+) | {LABELS}
 #: Tags and attribute words that only tell which pages mark their article.
 SIGNS = MAIN | ASIDE
 
 
 class Element:
-    __slots__ = ("tag", "parent", "signs", "depth", "pieces", "links", "tags", "own")
+    __slots__ = ("tag", "parent", "signs", "depth", "pieces", "links", "tags", "own", "fields")
 
     def __init__(self, tag: str, parent: int, signs: frozenset, depth: int):
         self.tag, self.parent, self.signs, self.depth = tag, parent, signs, depth
         self.own = self.links = 0
         self.tags = 1
+        self.fields = int(tag == "button")
 
 
 class Page(HTMLParser):
@@ -63,12 +73,15 @@ class Page(HTMLParser):
         self.text: list[tuple[int, int, str]] = []
         self.feed(html)
         self.close()
+        self.mark_labels()
 
     def handle_starttag(self, tag, attrs):
         if self.silent:
             if tag == self.silent[-1]:
                 self.silent.append(tag)
             return
+        if tag in ("input", "select", "textarea") and ("type", "hidden") not in attrs:
+            self.elements[self.open[-1][1]].fields += 1
         if tag in SILENT:
             self.silent.append(tag)
             self.block += tag not in INLINE
@@ -79,9 +92,10 @@ class Page(HTMLParser):
             self.in_link += tag == "a"
             return
         self.block += 1
-        if tag in VOID or tag in ("html", "body") and len(self.open) > 2:
+        # All that a head may hold is silent or void, so it needs no end: pages may leave that out.
+        if tag in VOID or tag == "head" or tag in ("html", "body") and len(self.open) > 2:
             return
-        while len(self.open) > 1 and (self.open[-1][0] in ENDS.get(tag, ()) or self.open[-1][0] in ("p", "h1", "h2", "h3", "h4", "h5", "h6")):
+        while tag != "button" and len(self.open) > 1 and (self.open[-1][0] in ENDS.get(tag, ()) or self.open[-1][0] in ("p", "h1", "h2", "h3", "h4", "h5", "h6")):
             self.open.pop()
         at = self.open[-1][1]
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
@@ -98,6 +112,12 @@ class Page(HTMLParser):
             self.in_link = max(0, self.in_link - (tag == "a"))
             return
         self.block += 1
+        if tag == "form":
+            # What was opened in a form and is still open goes on after it.
+            last = max((k for k, (t, _) in enumerate(self.open) if t == tag), default=None)
+            if last is not None:
+                del self.open[last]
+            return
         if any(t == tag for t, _ in self.open[1:]):
             while self.open.pop()[0] != tag:
                 pass
@@ -111,6 +131,16 @@ class Page(HTMLParser):
         self.elements[at].own += size
         self.elements[at].links += size if self.in_link else 0
 
+    def mark_labels(self):
+        """Gives forms and buttons that only label their fields, and all in them, a sign against main text."""
+        chars, fields = [e.own for e in self.elements], [e.fields for e in self.elements]
+        for k in range(len(self.elements) - 1, 0, -1):
+            chars[self.elements[k].parent] += chars[k]
+            fields[self.elements[k].parent] += fields[k]
+        for k, e in enumerate(self.elements[1:], 1):
+            if e.tag in ("form", "button") and chars[k] < LABEL_CHARS * fields[k] or LABELS in self.elements[e.parent].signs:
+                e.signs |= {LABELS}
+
     def blocks(self, kept: np.ndarray) -> str:
         """The text of the kept elements, white space folded, blocks apart by an empty line."""
         out: list[tuple[int, list[str]]] = []
