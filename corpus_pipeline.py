@@ -22,10 +22,15 @@ def _unused(documents: DataFrame, name: str) -> str:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without a recognisable language: null and empty texts and those without a letter."""
-    found = _unused(docs, "language")
+    """Drops documents without a recognisable language: null and empty texts and those without a letter.
+
+    This also holds if no document tells its language, so that there is no model.
+    """
     model = language.train(docs, F.lit(True))
-    return language.identify(docs, model, report=found).where(F.col(found)["lang"] != language.UNKNOWN).drop(found)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = _unused(docs, "language")
+    return language.identify(docs, model, report=found).where(F.col(found)["score"] > 0).drop(found)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
