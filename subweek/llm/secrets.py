@@ -2,7 +2,8 @@
 
 Three patterns give the known forms of credentials.  Long unbroken strings
 are candidates besides: a window slides over each one, and where its
-characters are spread as evenly as in a random key, the string is reported.
+characters are spread as evenly as in a random key, the whole string is
+reported, as a key has less even stretches too.
 Character counts follow the window by adding one character and taking one
 away, and so does the entropy.  An allow-list names strings that look random
 but are none.
@@ -26,7 +27,7 @@ WINDOW = 20
 #: Name, pattern of candidates, least entropy of a window in bits per character.
 CLASSES = (
     ("hex_entropy", rf"(?<![0-9A-Fa-f])[0-9A-Fa-f]{{{WINDOW},}}+", 3.0),
-    ("text_entropy", rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{WINDOW},}}+", 3.9),
+    ("text_entropy", rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{WINDOW},}}+", 3.7),
 )
 #: Candidates that are no secrets: numbers, words of one case, identifiers in groups, paths, and samples in manuals.
 ALLOWED = (
@@ -83,8 +84,8 @@ def known_secrets(text: Column, rank: int) -> Column:
     return F.when(F.regexp_like(text, F.lit(pattern)), _walk(_located(text, pattern, group), spans)).otherwise(_nothing())
 
 
-def random_run(candidate: Column, least: float) -> Column:
-    """First and last character (exclusive) of the windows with at least that entropy, or null."""
+def looks_random(candidate: Column, least: float) -> Column:
+    """Whether some window has at least that entropy."""
     chars = F.split(candidate, "(?!^)(?!$)")
     weight = F.array(*[F.lit(k * math.log2(k) if k else 0.0) for k in range(WINDOW + 2)])
     symbols = F.array_distinct(chars)
@@ -92,8 +93,7 @@ def random_run(candidate: Column, least: float) -> Column:
         F.lit(0).alias("at"),
         F.transform(symbols, lambda _: F.lit(0)).alias("counts"),
         F.lit(0.0).alias("sum"),
-        F.lit(None).cast("int").alias("first"),
-        F.lit(None).cast("int").alias("last"),
+        F.lit(False).alias("high"),
     )
 
     def step(state: Column, char: Column) -> Column:
@@ -110,11 +110,10 @@ def random_run(candidate: Column, least: float) -> Column:
             (state["at"] + 1).alias("at"),
             F.transform(state["counts"], lambda n, k: n + (k == enters).cast("int") - (k == leaves).cast("int")).alias("counts"),
             total.alias("sum"),
-            F.when(high, F.coalesce(state["first"], state["at"] - (WINDOW - 1))).otherwise(state["first"]).alias("first"),
-            F.when(high, state["at"] + 1).otherwise(state["last"]).alias("last"),
+            (state["high"] | high).alias("high"),
         )
 
-    return F.aggregate(chars, start, step, lambda s: F.struct(s["first"].alias("first"), s["last"].alias("last")))
+    return F.aggregate(chars, start, step, lambda s: s["high"])
 
 
 def random_strings(text: Column, number: int) -> Column:
@@ -123,8 +122,8 @@ def random_strings(text: Column, number: int) -> Column:
     allowed = "|".join(f"(?:{p})" for p in ALLOWED)
 
     def spans(part: Column, at: Column) -> Column:
-        run = F.transform(F.array(random_run(part["match"], least)), lambda r: _span(at + r["first"], len(KNOWN) + number, kind, at + r["last"]))
-        return F.when(F.regexp_like(part["match"], F.lit(allowed)), _nothing()).otherwise(F.filter(run, lambda s: s["start"].isNotNull()))
+        own = F.array(_span(at, len(KNOWN) + number, kind, at + F.length(part["match"])))
+        return F.when(F.regexp_like(part["match"], F.lit(allowed)), _nothing()).when(looks_random(part["match"], least), own).otherwise(_nothing())
 
     return F.when(F.regexp_like(text, F.lit(pattern)), _walk(_located(text, pattern, 0), spans)).otherwise(_nothing())
 
