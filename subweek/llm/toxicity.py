@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -116,6 +116,12 @@ def fit(texts: list[str], toxic: np.ndarray, pairs: list[tuple[str, str]], size:
     return ToxicityModel(number, w[:size], float(w[size]))
 
 
+def first_of_each_label(known: DataFrame, per_label: int) -> DataFrame:
+    """The ``per_label`` rows of each label whose keys hash lowest; each task passes on no more than these."""
+    clean, toxic = (known.where(F.col("toxic") == label).orderBy(F.xxhash64("key"), "key").limit(per_label) for label in (0, 1))
+    return clean.union(toxic)
+
+
 def train(
     documents: DataFrame,
     labels: DataFrame,
@@ -135,9 +141,8 @@ def train(
     text of more than ``most_bytes`` bytes, so the sample is bounded.
     Without both labels there is nothing to learn: the result is ``None``.
     """
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("key"), "key")
     known = labels.where(learn_from & F.col(toxic).isin(0, 1)).select(F.col(key).alias("key"), F.col(toxic).cast("int").alias("toxic"))
-    sample = known.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_label).drop("n")
+    sample = first_of_each_label(known, per_label)
     texts = documents.where(F.octet_length(text) <= most_bytes).select(F.col(key).alias("key"), F.col(text).alias("text"))
     rows = sorted((r.toxic, r.text) for r in texts.join(F.broadcast(sample), "key").select("toxic", "text").collect())
     marks = np.array([t for t, _ in rows])
