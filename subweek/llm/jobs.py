@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from subweek.llm import contamination, language, packing, repeats, secrets, simhash, sketches, toxicity, webpages
+from subweek.llm import centroids, contamination, copies, fill_middle, language, packing, repeats, secrets, simhash, sketches, toxicity, webpages
 from subweek.sources.storage import checkpointed
 
 
@@ -134,3 +134,22 @@ def unrepeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without strings of 200 bytes that occur anywhere else."""
     kept = repeats.without_repeated_bytes(_table(spark, folder, "documents"))
     return kept.select("doc_id", F.col("n_symbols").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def rearranged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged for fill-in-the-middle training, with proof that it can be put back."""
+    return fill_middle.digests(_table(spark, folder, "documents"))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document stays of each group of equal texts."""
+    return copies.exact_copies(_table(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each embedding, with distances to the cluster's centroid."""
+    found = centroids.cluster(_table(spark, folder, "embeddings"))
+    return found.select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
