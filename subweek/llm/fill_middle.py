@@ -2,24 +2,24 @@
 
 A document is cut at two random word ends into prefix, middle and suffix, and
 its middle goes to the end, behind marks.  Documents travel as pieces of many
-words, keyed by document and place in the output.  Spark sorts each task's
-pieces by that key as it deals them out, so a task reads a document as a
-stream and holds one piece at a time, however long the document is.  Sorting
-once more, by the places that the marks tell, restores the text.
+words, keyed by document and place in the output.  A secondary sort
+(repartition by document, sort within partitions by place) lets each task
+read its documents as a stream and hold one piece at a time, however long a
+document is.  Sorting the same partitions again, by the places that the marks
+tell, restores the texts without another shuffle.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
-from pyspark import RDD
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subweek.llm.spans import byte_table
+from subweek.llm.spans import byte_table, text_chunks, words
 
 PREFIX, SUFFIX, MIDDLE = b"<P>", b"<S>", b"<M>"
 #: The order of the parts in each form.
@@ -30,102 +30,134 @@ SEED = 42
 #: Percentage of documents that are rearranged, and of these with the suffix first.
 REARRANGED, SUFFIX_FIRST = 50, 80
 #: Words in a piece.
-PIECE = 8192
+PIECE = 1024
+
+FACTS = "n long, form string, prefix_chars long, middle_chars long"
+#: A document is named by ``deal``, which also places it, and ``row``.
+DOCUMENT = ["deal", "row"]
 
 _INSIDE = byte_table(b" \t\n\x0b\x0c\r")
 
 
-def unit_ends(text: bytes) -> np.ndarray:
-    """Where each word ends, with 0 in front.
 
-    White space belongs to the word after it; at the end of a text it is a word of its own.
+def cut(key, text: bytes, ends: np.ndarray, seed: int, piece: int) -> tuple[tuple, list[bytes]]:
+    """Facts about a document's rearrangement, and the pieces of the result in order.
+
+    ``ends`` tells where each word ends.  White space belongs to the word
+    after it; at the end of a text it is a word of its own.
     """
-    inside = np.zeros(len(text) + 1, bool)
-    inside[:-1] = _INSIDE[np.frombuffer(text, np.uint8)]
-    ends = np.flatnonzero(inside[:-1] & ~inside[1:]) + 1
-    rest = [len(text)] if text and not inside[-2] else []
-    return np.concatenate([[0], ends, rest]).astype(np.int64)
+    cuts = [0, *ends.tolist()]
+    if cuts[-1] < len(text):
+        cuts.append(len(text))
+    n = len(cuts) - 1
 
+    def part(first: int, last: int) -> list[bytes]:
+        return [text[cuts[k] : cuts[min(k + piece, last)]] for k in range(first, last, piece)]
 
-def cut(key, text: bytes, seed: int, piece: int) -> tuple[tuple, Iterator[bytes]]:
-    """Facts about a document's rearrangement, and the pieces of the result in order."""
-    ends = unit_ends(text)
-    n = len(ends) - 1
     drawn = hashlib.sha256(f"{seed}:{'' if key is None else key}".encode()).hexdigest()
     first, second, whether, which = (int(drawn[k : k + 8], 16) for k in range(0, 32, 8))
     if not text or whether % 100 >= REARRANGED or any(mark in text for mark in PLACES):
-        return (key, n, "plain", None, None), parts(text, ends, 0, n, piece)
+        return (n, "plain", None, None), part(0, n)
     a, b = sorted((first % (n + 1), second % (n + 1)))
     form = "spm" if which % 100 < SUFFIX_FIRST else "psm"
     bounds = {PREFIX: (0, a), MIDDLE: (a, b), SUFFIX: (b, n)}
-    arranged = (p for mark in FORMS[form] for p in (mark, *parts(text, ends, *bounds[mark], piece)))
-    return (key, n, form, characters(text[: ends[a]]), characters(text[ends[a] : ends[b]])), arranged
-
-
-def parts(text: bytes, ends: np.ndarray, first: int, last: int, piece: int) -> Iterator[bytes]:
-    for k in range(first, last, piece):
-        yield text[ends[k] : ends[min(k + piece, last)]]
-
-
-def characters(text: bytes) -> int:
-    return int(np.count_nonzero((np.frombuffer(text, np.uint8) & 0xC0) != 0x80))
-
-
-def _document(piece: tuple) -> tuple:
-    return piece[0][:2]
+    sizes = (len(text[x:y].decode()) for x, y in ((0, cuts[a]), (cuts[a], cuts[b])))
+    return (n, form, *sizes), [p for mark in FORMS[form] for p in (mark, *part(*bounds[mark]))]
 
 
 def rearranged(
     documents: DataFrame, key: str = "doc_id", text: str = "text", seed: int = SEED, piece: int = PIECE, tasks: int | None = None
-) -> RDD:
-    """The pieces of every rearranged document, sorted by document and place.
+) -> DataFrame:
+    """The pieces of every rearranged document, sorted by document and ``place``.
 
-    Each is ``((task key, row, place), (bytes, facts))``; the first piece of a
-    document, which may be empty, carries its facts: key, number of words,
-    form (``plain``, ``psm`` or ``spm``), and the characters of its prefix and
-    middle (None in plain form).
+    A document's rows stand together: first one at place 0 with its key and
+    facts, then its pieces (``data``, UTF-8) in output order.  The facts are
+    ``n`` (words), ``form`` (``plain``, ``psm`` or ``spm``), and the
+    characters of its prefix and middle (null in plain form).
 
     Null and empty texts, and texts that contain a mark, stay plain.  The cuts
     and the form depend on the key and ``seed`` alone; a null key counts as an
-    empty one.  Repeated rows are documents of their own.  ``tasks`` is the
-    number of tasks (default: as many as read the documents).
+    empty one.  Repeated rows are documents of their own.  Other columns are
+    ignored.  ``tasks`` fixes the number of partitions.
     """
-    source = documents.select(
-        F.col(key), F.coalesce(F.col(text).cast("string"), F.lit("")),
-        F.xxhash64(F.col(key), F.col(text).cast("string")), F.monotonically_increasing_id(),
-    ).rdd
-
-    def pieces(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for name, whole, deal, row in rows:
-            facts, arranged = cut(name, whole.encode(), seed, piece)
-            yield (deal, row, 0), (b"", facts)
-            for place, data in enumerate(arranged, 1):
-                yield (deal, row, place), (data, None)
-
-    return source.mapPartitions(pieces).repartitionAndSortWithinPartitions(tasks or source.getNumPartitions(), lambda k: k[0])
-
-
-def restored(arranged: RDD) -> RDD:
-    """The pieces of every document in their original order, from those of :func:`rearranged`.
-
-    Only the form and the marks tell where a piece belongs.  Each document
-    ends with an empty piece that carries its facts and the SHA-256 of the
-    rearranged text.
+    source = documents.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).select(
+        "key", "text", F.xxhash64("key", "text").alias("deal"), F.monotonically_increasing_id().alias("row")
+    )
+    schema = f"deal long, row long, place int, data binary, key {source.schema['key'].dataType.simpleString()}, {FACTS}"
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, names = batch.column("key").to_pylist(), [batch.column(c).to_pylist() for c in DOCUMENT]
+            for first, last, data, offsets in text_chunks(batch.column("text")):
+                raw, where = data.tobytes(), offsets.tolist()
+                _, ends, before = words(data, offsets, _INSIDE)
+                owner, place, out, facts = [], [], [], []
+                for k in range(last - first):
+                    a, b = where[k], where[k + 1]
+                    about, parts = cut(keys[first + k], raw[a:b], ends[before[k] : before[k + 1]] - a, seed, piece)
+                    facts += [about] + [(None,) * 4] * len(parts)
+                    owner += [first + k] * (len(parts) + 1)
+                    place += range(len(parts) + 1)
+                    out += [None, *parts]
+                who = pa.array(owner)
+                named = pa.array([x if p == 0 else None for x, p in zip(owner, place)], pa.int64())
+                yield from _batches(
+                    [*(pa.array(c, pa.int64()).take(who) for c in names), pa.array(place, pa.int32()), pa.array(out, pa.binary()),
+                     batch.column("key").take(named), *map(pa.array, zip(*facts), (pa.int64(), pa.string(), pa.int64(), pa.int64()))],
+                    [*DOCUMENT, "place", "data", "key", "n", "form", "prefix_chars", "middle_chars"],
+                )
+
+    cut_up = source.mapInArrow(pieces, schema)
+    dealt = cut_up.repartition(tasks, "deal") if tasks else cut_up.repartition("deal")
+    return dealt.sortWithinPartitions(*DOCUMENT, "place")
+
+
+def _batches(columns: list[pa.Array], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of a few thousand, so that long pieces don't pile up."""
+    whole = pa.RecordBatch.from_arrays(columns, names)
+    for first in range(0, whole.num_rows, 2000):
+        yield whole.slice(first, 2000)
+
+
+def restored(pieces: DataFrame) -> DataFrame:
+    """The pieces of :func:`rearranged` in the order of the original texts.
+
+    Only the form and the marks tell where a piece belongs.  The row with a
+    document's facts now comes after its pieces and has ``output_sha256``,
+    the digest of the rearranged text.
     """
 
-    def placed(pieces: Iterator[tuple]) -> Iterator[tuple]:
-        for document, own in groupby(pieces, _document):
-            _, (_, facts) = next(own)
-            digest, part = hashlib.sha256(), 0
-            for (_, _, place), (data, _) in own:
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        digest, form, part, facts = hashlib.sha256(), None, 0, None
+
+        def closed() -> pa.RecordBatch:
+            ends = {"part": pa.array([len(PLACES)], pa.int32()), "output_sha256": pa.array([digest.hexdigest()])}
+            return pa.RecordBatch.from_arrays([ends.get(n, c) for n, c in zip(names, [*facts.columns, None, None])], names)
+
+        for batch in batches:
+            names = [*batch.schema.names, "part", "output_sha256"]
+            parts, keep, done = [], [], []
+            for k, (place, data, kind) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("place", "data", "form")))):
+                if place == 0:
+                    if facts is not None:
+                        done.append(closed())
+                    digest, form, part, facts = hashlib.sha256(), kind, 0, batch.slice(k, 1)
+                    continue
                 digest.update(data)
-                if facts[2] != "plain" and data in PLACES:
+                if form != "plain" and data in PLACES:
                     part = PLACES[data]
                 else:
-                    yield (*document, part, place), (data, None)
-            yield (*document, len(PLACES), 0), (b"", (*facts, digest.hexdigest()))
+                    keep.append(k)
+                    parts.append(part)
+            rows = batch.take(pa.array(keep, pa.int64()))
+            done.append(pa.RecordBatch.from_arrays([*rows.columns, pa.array(parts, pa.int32()), pa.nulls(len(parts), pa.string())], names))
+            yield pa.Table.from_batches(done).combine_chunks().to_batches()[0] if sum(b.num_rows for b in done) else done[-1]
+        if facts is not None:
+            yield closed()
 
-    return arranged.mapPartitions(placed).repartitionAndSortWithinPartitions(arranged.getNumPartitions(), lambda k: k[0])
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema.fields)
+    found = pieces.mapInArrow(placed, f"{kinds}, part int, output_sha256 string")
+    return found.sortWithinPartitions(*DOCUMENT, "part", "place")
 
 
 def digests(documents: DataFrame, key: str = "doc_id", **options) -> DataFrame:
@@ -136,16 +168,21 @@ def digests(documents: DataFrame, key: str = "doc_id", **options) -> DataFrame:
     odd cases as in :func:`rearranged`.
     """
 
-    def summed(pieces: Iterator[tuple]) -> Iterator[tuple]:
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = hashlib.sha256()
-        for _, (data, facts) in pieces:
-            if facts is None:
-                digest.update(data)
-            else:
-                yield (*facts, digest.hexdigest())
-                digest = hashlib.sha256()
-
-    kind = documents.select(F.col(key)).schema[0].dataType.simpleString()
-    columns = "n long, form string, prefix_chars long, middle_chars long, output_sha256 string, restored_sha256 string"
-    rows = restored(rearranged(documents, key, **options)).mapPartitions(summed)
-    return documents.sparkSession.createDataFrame(rows, f"key {kind}, {columns}", verifySchema=False).withColumnRenamed("key", key)
+        for batch in batches:
+            last, found = [], []
+            for k, (part, data) in enumerate(zip(batch.column("part").to_pylist(), batch.column("data").to_pylist())):
+                if part < len(PLACES):
+                    digest.update(data)
+                else:
+                    last.append(k)
+                    found.append(digest.hexdigest())
+                    digest = hashlib.sha256()
+            rows = batch.take(pa.array(last, pa.int64())).select(columns)
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(found, pa.string())], [*columns, "restored_sha256"])
+
+    pieces = restored(rearranged(documents, key, **options))
+    columns = ["key", "n", "form", "prefix_chars", "middle_chars", "output_sha256"]
+    kinds = ", ".join(f"{c} {pieces.schema[c].dataType.simpleString()}" for c in columns)
+    return pieces.mapInArrow(summed, f"{kinds}, restored_sha256 string").withColumnRenamed("key", key)
