@@ -196,7 +196,11 @@ def stage_packs(packs: DataFrame, markets: DataFrame, unique_events: bool = Fals
     A NULL pack type forms its own group; unlisted types are kept.
     ``unique_events`` and ``days`` as in :func:`stage_recharges`.
     """
-    kept = kept_packs(packs, markets, unique_events, days)
+    return daily_packs(kept_packs(packs, markets, unique_events, days))
+
+
+def daily_packs(kept: DataFrame) -> DataFrame:
+    """Total kept pack purchases per subscriber, day and pack type."""
     daily = kept.groupBy("market_id", "msisdn", "activity_date", "pack_type").agg(
         F.sum("qty").alias("qty"),
         F.sum("amount").cast(schemas.MONEY).alias("amount"),

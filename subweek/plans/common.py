@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from subweek.operators import staging
 from subweek.sources.tables import read_table
@@ -28,22 +30,40 @@ LAST_LABEL_WEEK = dt.date(2024, 6, 2)
 SNAPSHOT_FIRST_WEEK = dt.date(2024, 4, 14)
 
 
-def staged_recharges(spark: SparkSession, root: str) -> DataFrame:
-    """The daily recharge table computed from a folder's raw top-ups."""
-    return staging.stage_recharges(
-        read_table(spark, root, "topup_events"), read_table(spark, root, "markets")
-    )
+def _delivered_by(events: DataFrame, day: dt.date | None) -> DataFrame:
+    return events if day is None else events.where(F.col("delivery_date") <= F.lit(day))
 
 
-def staged_packs(spark: SparkSession, root: str) -> DataFrame:
-    """The daily pack table computed from a folder's raw pack purchases."""
-    return staging.stage_packs(
-        read_table(spark, root, "pack_purchases"), read_table(spark, root, "markets")
-    )
+def staged_recharges(spark: SparkSession, root: str, delivered_by: dt.date | None = None) -> DataFrame:
+    """The daily recharge table computed from a folder's raw top-ups.
+
+    With ``delivered_by`` it is the table as that day's deliveries left it.
+    """
+    topups = _delivered_by(read_table(spark, root, "topup_events"), delivered_by)
+    return staging.stage_recharges(topups, read_table(spark, root, "markets"))
+
+
+def staged_packs(spark: SparkSession, root: str, delivered_by: dt.date | None = None) -> DataFrame:
+    """The daily pack table computed from a folder's raw pack purchases; ``delivered_by`` as above."""
+    purchases = _delivered_by(read_table(spark, root, "pack_purchases"), delivered_by)
+    return staging.stage_packs(purchases, read_table(spark, root, "markets"))
 
 
 def single_market(daily: DataFrame, market_id: int) -> DataFrame:
     """One market's rows with ``market_id`` dropped (keyed by msisdn alone)."""
-    from pyspark.sql import functions as F
-
     return daily.where(F.col("market_id") == F.lit(market_id)).drop("market_id")
+
+
+def run_together(*steps) -> None:
+    """Run independent write steps as concurrent Spark jobs; re-raise the first error.
+
+    Spark schedules jobs submitted from several driver threads side by
+    side, so small writes share the cluster instead of queueing.  Every
+    step is waited for before an error is raised.
+    """
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        errors = [f.exception() for f in futures]
+    for err in errors:
+        if err is not None:
+            raise err

@@ -18,6 +18,12 @@ token comes last: a failure in any step leaves the week without it, and a
 rerun adds no second token.  Feature tables are computed from the staged
 tables as stored, which cuts the lineage back to the raw feeds.
 
+A finished week is never written over.  Its rebuild writes all six tables to
+a folder of its own and then publishes them with one row in the store's list
+of releases.  Readers (:func:`read_week`) follow that list, so they find the
+old week until that row exists and the whole new one afterwards.  A rebuild
+that fails leaves the list, the old tables and their token as they were.
+
 Multi-market and single-market builds use separate stores, so neither
 overwrites the other's weeks.
 """
@@ -26,7 +32,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from concurrent.futures import ThreadPoolExecutor
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -37,9 +43,10 @@ from pyspark.sql import types as T
 from subweek import schemas
 from subweek.functions import dates
 from subweek.operators import control, packs, recharge, reports, staging
-from subweek.plans import common, ledger
+from subweek.plans import common, ledger, rolling
+from subweek.plans.common import run_together
 from subweek.sources import storage
-from subweek.sources.tables import read_table
+from subweek.sources.tables import read_table, read_tables
 
 log = logging.getLogger(__name__)
 
@@ -52,6 +59,8 @@ TABLES = (
     "pack_features",
 )
 
+RELEASE = "week_end date, release int, folder string"
+
 LAUNCH_RUN_DATE = dt.date(2024, 5, 28)
 REPLACE_WEEKS = (dt.date(2024, 5, 5), dt.date(2024, 5, 12), dt.date(2024, 5, 19), dt.date(2024, 5, 26))
 BUILD_COUNTS = "table_name string, week_end date, rows bigint"
@@ -75,6 +84,10 @@ class WeekStore:
     def ledger(self) -> str:
         return f"{self.root}/ledger"
 
+    @property
+    def releases(self) -> str:
+        return f"{self.root}/releases"
+
     @property
     def keys(self) -> tuple[str, ...]:
         return ("msisdn",) if self.market_id is not None else ("market_id", "msisdn")
@@ -94,10 +107,11 @@ class Inputs:
     monthly_tokens: DataFrame
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, root: str) -> "Inputs":
+    def from_folder(cls, spark: SparkSession, root: str, delivered_by: dt.date | None = None) -> "Inputs":
+        """Inputs staged from raw deliveries: all of them, or those up to ``delivered_by``."""
         return cls(
-            recharge_daily=common.staged_recharges(spark, root),
-            pack_daily=common.staged_packs(spark, root),
+            recharge_daily=common.staged_recharges(spark, root, delivered_by),
+            pack_daily=common.staged_packs(spark, root, delivered_by),
             snapshots=read_table(spark, root, "subscriber_snapshots"),
             monthly_tokens=read_table(spark, root, "process_tokens"),
         )
@@ -125,6 +139,20 @@ class Inputs:
         )
 
 
+    @classmethod
+    def from_staged(cls, spark: SparkSession, root: str, staged: str) -> "Inputs":
+        """Inputs whose daily tables :func:`subweek.plans.rolling.advance` keeps up to date in ``staged``.
+
+        A build then reads the stored days of its weeks, and no events at all.
+        """
+        return cls(
+            recharge_daily=rolling.staged(spark, staged, rolling.RECHARGES),
+            pack_daily=rolling.staged(spark, staged, rolling.PACKS),
+            snapshots=read_table(spark, root, "subscriber_snapshots"),
+            monthly_tokens=read_table(spark, root, "process_tokens"),
+        )
+
+
 def _schema(store: WeekStore, full: T.StructType) -> T.StructType:
     if store.market_id is None:
         return full
@@ -135,6 +163,29 @@ def _read(spark: SparkSession, store: WeekStore, name: str, schema) -> DataFrame
     return storage.read_partitioned(spark, store.table(name), _schema(store, schema), "week_end")
 
 
+def holders(spark: SparkSession, store: WeekStore, weeks: list[dt.date]) -> dict[dt.date, WeekStore]:
+    """Where each week's tables stand: in the store, or in the folder of its latest rebuild."""
+    releases = storage.read_or_empty(spark, store.releases, T.StructType.fromDDL(RELEASE))
+    latest = releases.groupBy("week_end").agg(F.max(F.struct("release", "folder"))["folder"].alias("folder"))
+    moved = {r["week_end"]: WeekStore(f"{store.root}/{r['folder']}", store.market_id) for r in latest.collect()}
+    return {w: moved.get(w, store) for w in weeks}
+
+
+def slices(name: str, week: dt.date) -> list[dt.date]:
+    """The ``week_end`` slices of a table that belong to one week's build."""
+    return lookback_weeks(week) if name == "recharge_daily" else [week]
+
+
+def read_week(spark: SparkSession, store: WeekStore, name: str, cutoff) -> DataFrame:
+    """One table of a finished week, as its latest complete build left it.
+
+    ``recharge_daily`` has the twelve weeks that the build's features look back on.
+    """
+    week = dates.require_sunday(cutoff)
+    table = holders(spark, store, [week])[week].table(name)
+    return spark.read.option("basePath", table).parquet(table).where(F.col("week_end").isin(slices(name, week)))
+
+
 def replace_weeks(df: DataFrame, table: str, weeks: list[dt.date]) -> None:
     """Replace the listed week slices with ``df``'s rows; absent weeks become empty.
 
@@ -159,21 +210,6 @@ def replace_weeks(df: DataFrame, table: str, weeks: list[dt.date]) -> None:
         rows.unpersist()
 
 
-def run_together(*steps) -> None:
-    """Run independent write steps as concurrent Spark jobs; re-raise the first error.
-
-    Spark schedules jobs submitted from several driver threads side by
-    side, so small writes share the cluster instead of queueing.  Every
-    step is waited for before an error is raised.
-    """
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        futures = [pool.submit(step) for step in steps]
-        errors = [f.exception() for f in futures]
-    for err in errors:
-        if err is not None:
-            raise err
-
-
 def stage_weeks(spark: SparkSession, store: WeekStore, inputs: Inputs, recharge_weeks, pack_weeks) -> None:
     """Write the staged daily tables of the given weeks into the store."""
     run_together(
@@ -232,23 +268,16 @@ def week_counts(spark: SparkSession, store: WeekStore, weeks: list[dt.date]) ->
     the week's own slice.  One grouped count per table, run concurrently;
     the per-week totals (one row per week) are combined on the driver.
     """
-    per_table: dict[str, dict] = {}
-
-    def count(name: str) -> None:
-        df = spark.read.option("basePath", store.table(name)).parquet(store.table(name))
-        per_table[name] = {r[0]: r[1] for r in df.groupBy("week_end").count().collect()}
-
-    run_together(*[(lambda n=name: count(n)) for name in TABLES])
-    out = []
-    for name in TABLES:
-        per_week = per_table[name]
-        for w in weeks:
-            if name == "recharge_daily":
-                n = sum(per_week.get(x, 0) for x in lookback_weeks(w))
-            else:
-                n = per_week.get(w, 0)
-            out.append((name, w, n))
-    return out
+    per_table: dict[tuple[str, WeekStore], dict] = {}
+
+    held = holders(spark, store, weeks)
+
+    def count(name: str, holder: WeekStore) -> None:
+        df = spark.read.option("basePath", holder.table(name)).parquet(holder.table(name))
+        per_table[name, holder] = {r[0]: r[1] for r in df.groupBy("week_end").count().collect()}
+
+    run_together(*[(lambda n=name, h=holder: count(n, h)) for holder in set(held.values()) for name in TABLES])
+    return [(name, w, sum(per_table[name, held[w]].get(x, 0) for x in slices(name, w))) for name in TABLES for w in weeks]
 
 
 def mark_weeks(spark: SparkSession, store: WeekStore, weeks: list[dt.date]) -> None:
@@ -284,10 +313,32 @@ def build_weeks(spark: SparkSession, store: WeekStore, inputs: Inputs, weeks, st
     log.info("weeks %s .. %s complete", weeks[0], weeks[-1])
 
 
+def rebuild_week(spark: SparkSession, store: WeekStore, inputs: Inputs, cutoff) -> None:
+    """Build a finished week anew beside the old one, then publish all its tables together.
+
+    Appending the release is a single new file, which exists whole or not at
+    all.  Releases that newer ones replace stay on storage for readers that
+    still use them.
+    """
+    week = dates.require_sunday(cutoff)
+    folder = f"rebuilt/{week.isoformat()}-{uuid.uuid4().hex[:12]}"
+    build_weeks(spark, WeekStore(f"{store.root}/{folder}", store.market_id), inputs, [week])
+    releases = storage.read_or_empty(spark, store.releases, T.StructType.fromDDL(RELEASE))
+    last = releases.where(F.col("week_end") == F.lit(week)).agg(F.max("release")).first()[0]
+    storage.append_rows(spark.createDataFrame([(week, (last or 0) + 1, folder)], RELEASE).coalesce(1), store.releases)
+    log.info("week %s rebuilt in %s", week, folder)
+
+
 def build_week(spark: SparkSession, store: WeekStore, inputs: Inputs, cutoff) -> list[tuple]:
-    """Build one week into ``store`` and mark it complete; return its row counts."""
+    """Build one week into ``store`` and mark it complete; return its row counts.
+
+    A week that has its token is rebuilt beside the old one (see :func:`rebuild_week`).
+    """
     w = dates.require_sunday(cutoff)
-    build_weeks(spark, store, inputs, [w])
+    if control.has_token(ledger.read_ledger(spark, store.ledger), control.WEEKLY, w):
+        rebuild_week(spark, store, inputs, w)
+    else:
+        build_weeks(spark, store, inputs, [w])
     return week_counts(spark, store, [w])
 
 
@@ -295,15 +346,9 @@ def counts_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, BUILD_COUNTS)
 
 
-def _seeded_store(spark: SparkSession, root: str, name: str, market_id: int | None = None) -> WeekStore:
-    store = WeekStore(storage.fresh_dir(spark, name), market_id)
-    storage.append_rows(read_table(spark, root, "process_tokens"), store.ledger)
-    return store
-
-
 def weekly_build_multi(spark: SparkSession, root: str, cutoff=common.DEFAULT_CUTOFF) -> DataFrame:
     """Build one week of the multi-market tables; one count row per table."""
-    store = _seeded_store(spark, root, "weekly_multi")
+    store = WeekStore(storage.fresh_dir(spark, "weekly_multi"))
     return counts_frame(spark, build_week(spark, store, Inputs.from_folder(spark, root), cutoff))
 
 
@@ -311,7 +356,7 @@ def weekly_build_single(
     spark: SparkSession, root: str, cutoff=common.DEFAULT_CUTOFF, market_id: int = common.DEFAULT_MARKET
 ) -> DataFrame:
     """Build one week of one market's tables, keyed by msisdn, in its own store."""
-    store = _seeded_store(spark, root, f"weekly_market{market_id}", market_id)
+    store = WeekStore(storage.fresh_dir(spark, f"weekly_market{market_id}"), market_id)
     return counts_frame(spark, build_week(spark, store, Inputs.from_folder(spark, root), cutoff))
 
 
@@ -370,7 +415,7 @@ def _trend_from(store: WeekStore, inputs: Inputs, week: dt.date, after: dt.date,
     if not control.has_token(ledger.read_ledger(spark, store.ledger), control.WEEKLY, week):
         raise RuntimeError(f"no weekly token for {week.isoformat()}")
     # The build has stored the recharges of the whole lookback, but packs of its own week only.
-    recharges = _read(spark, store, "recharge_daily", schemas.RECHARGE_DAILY)
+    recharges = read_week(spark, store, "recharge_daily", week)
     trend = reports.trend(recharges, store.scoped(inputs.pack_daily), after, week, suffix, store.keys)
     return storage.store_slice(trend, store.table(f"trend_{suffix}"), "week_end", week)
 
@@ -404,18 +449,27 @@ def launch(spark: SparkSession, store: WeekStore, inputs: Inputs, run_date) -> l
     return out
 
 
+def launch_staged(spark: SparkSession, store: WeekStore, root: str, staged: str, run_date) -> list[tuple]:
+    """Take the deliveries since the last run into ``staged``, then :func:`launch` on its tables."""
+    topups, purchases, markets = read_tables(spark, root, "topup_events", "pack_purchases", "markets")
+    delivered = topups.select("delivery_date").union(purchases.select("delivery_date")).agg(F.max("delivery_date")).first()[0]
+    if delivered is not None:
+        rolling.advance(spark, staged, topups, purchases, markets, delivered)
+    return launch(spark, store, Inputs.from_staged(spark, root, staged), run_date)
+
+
 def weekly_launcher(spark: SparkSession, root: str, run_date=LAUNCH_RUN_DATE) -> DataFrame:
     """The scheduled weekly run for ``run_date``, one status row per stage."""
-    store = _seeded_store(spark, root, "weekly_launch")
-    rows = launch(spark, store, Inputs.from_folder(spark, root), run_date)
+    store = WeekStore(storage.fresh_dir(spark, "weekly_launch"))
+    rows = launch_staged(spark, store, root, f"{store.root}/staged", run_date)
     return spark.createDataFrame(rows, "stage string, week_end date, status string, rows bigint")
 
 
 def main(argv: list[str] | None = None) -> int:
     """Command-line weekly run: ``python -m subweek.plans.weekly --tables DIR --store DIR``.
 
-    Builds the week of the last Sunday before ``--run-date`` (default today)
-    into ``--store`` and runs the trend jobs; prints one line per stage and
+    Takes in the deliveries since the last run, builds the week of the last
+    Sunday before ``--run-date`` (default today) into ``--store`` and runs the trend jobs; prints one line per stage and
     exits with status 1 when a stage failed.
     """
     import argparse
@@ -423,13 +477,14 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("--tables", required=True, help="folder of input tables")
     parser.add_argument("--store", required=True, help="folder of the weekly tables and ledger")
+    parser.add_argument("--staged", help="folder of the daily tables kept between runs (default: staged, in the store)")
     parser.add_argument("--run-date", default=dt.date.today().isoformat())
     parser.add_argument("--market", type=int, default=None, help="build one market, keyed by msisdn")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     spark = SparkSession.builder.appName("subweek-weekly").getOrCreate()
     store = WeekStore(args.store.rstrip("/"), args.market)
-    rows = launch(spark, store, Inputs.from_folder(spark, args.tables), args.run_date)
+    rows = launch_staged(spark, store, args.tables, args.staged or f"{store.root}/staged", args.run_date)
     for stage, week, status, n in rows:
         print(f"{stage}\t{week}\t{status}\t{n}")
     return 1 if any(status == "FAILED" for _, _, status, _ in rows) else 0
