@@ -85,35 +85,45 @@ def known_secrets(text: Column, rank: int) -> Column:
 
 
 def looks_random(candidate: Column, least: float) -> Column:
-    """Whether some window has at least that entropy."""
+    """Whether some window has at least that entropy.
+
+    The time follows the length: characters are split once, and once a window
+    has passed the rest is skipped.
+    """
     chars = F.split(candidate, "(?!^)(?!$)")
     weight = F.array(*[F.lit(k * math.log2(k) if k else 0.0) for k in range(WINDOW + 2)])
-    symbols = F.array_distinct(chars)
-    start = F.struct(
-        F.lit(0).alias("at"),
-        F.transform(symbols, lambda _: F.lit(0)).alias("counts"),
-        F.lit(0.0).alias("sum"),
-        F.lit(False).alias("high"),
-    )
 
-    def step(state: Column, char: Column) -> Column:
-        enters = F.array_position(symbols, char).cast("int") - 1
-        leaves = F.when(state["at"] >= WINDOW, F.array_position(symbols, F.get(chars, state["at"] - WINDOW)).cast("int") - 1).otherwise(-1)
-        more, less = F.get(state["counts"], enters), F.get(state["counts"], leaves)
-        change = F.when(enters == leaves, 0.0).otherwise(
-            F.get(weight, more + 1) - F.get(weight, more)
-            + F.when(leaves < 0, 0.0).otherwise(F.get(weight, less - 1) - F.get(weight, less))
-        )
-        total = state["sum"] + change
-        high = (state["at"] >= WINDOW - 1) & (math.log2(WINDOW) - total / WINDOW >= least)
-        return F.struct(
-            (state["at"] + 1).alias("at"),
-            F.transform(state["counts"], lambda n, k: n + (k == enters).cast("int") - (k == leaves).cast("int")).alias("counts"),
-            total.alias("sum"),
-            (state["high"] | high).alias("high"),
+    def windows(once: Column) -> Column:
+        chars, symbols = once["chars"], once["symbols"]
+        start = F.struct(
+            F.lit(0).alias("at"),
+            F.transform(symbols, lambda _: F.lit(0)).alias("counts"),
+            F.lit(0.0).alias("sum"),
+            F.lit(False).alias("high"),
         )
 
-    return F.aggregate(chars, start, step, lambda s: s["high"])
+        def step(state: Column, char: Column) -> Column:
+            enters = F.array_position(symbols, char).cast("int") - 1
+            leaves = F.when(state["at"] >= WINDOW, F.array_position(symbols, F.get(chars, state["at"] - WINDOW)).cast("int") - 1).otherwise(-1)
+            more, less = F.get(state["counts"], enters), F.get(state["counts"], leaves)
+            change = F.when(enters == leaves, 0.0).otherwise(
+                F.get(weight, more + 1) - F.get(weight, more)
+                + F.when(leaves < 0, 0.0).otherwise(F.get(weight, less - 1) - F.get(weight, less))
+            )
+            total = state["sum"] + change
+            next_state = F.struct(
+                (state["at"] + 1).alias("at"),
+                F.transform(state["counts"], lambda n, k: n + (k == enters).cast("int") - (k == leaves).cast("int")).alias("counts"),
+                total.alias("sum"),
+                ((state["at"] >= WINDOW - 1) & (math.log2(WINDOW) - total / WINDOW >= least)).alias("high"),
+            )
+            return F.when(state["high"], state).otherwise(next_state)
+
+        return F.aggregate(chars, start, step, lambda s: s["high"])
+
+    # The one-element array lets the characters be split once and used at every step.
+    once = F.array(F.struct(chars.alias("chars"), F.array_distinct(chars).alias("symbols")))
+    return F.get(F.transform(once, windows), F.lit(0))
 
 
 def random_strings(text: Column, number: int) -> Column:
