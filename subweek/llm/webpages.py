@@ -31,7 +31,18 @@ MATH = frozenset(
     "ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split()
 )
 #: Elements that stand inside a line of text.
-INLINE = MATH | frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = MATH | frozenset(
+    "a abbr acronym b bdi bdo big blink br cite code data del dfn em font i img ins kbd label map mark meter nobr output picture progress q rb rp rt rtc ruby "
+    "s samp slot small span strike strong sub sup time tt u var wbr".split()
+)
+#: Elements that begin and end a block of text.  No other splits the text around it, whatever its name.
+BLOCKS = frozenset(
+    "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header "
+    "hgroup hr html legend li listing main menu nav ol optgroup option p plaintext pre search section summary table caption colgroup tbody td tfoot th thead "
+    "tr ul xmp".split()
+)
+#: Blocks that hold a line of text rather than other blocks.
+LINES = frozenset("p h1 h2 h3 h4 h5 h6".split())
 #: Elements that a new one of the same kind, or one listed with it, ends.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: Forms and buttons with fewer characters for each field only label their fields.
@@ -84,20 +95,24 @@ class Page(HTMLParser):
             self.elements[self.open[-1][1]].fields += 1
         if tag in SILENT:
             self.silent.append(tag)
-            self.block += tag not in INLINE
             return
         if tag in INLINE:
             if tag == "br":
                 self.text.append((self.block, self.open[-1][1], " "))
             self.in_link += tag == "a"
             return
-        self.block += 1
+        block = tag in BLOCKS
+        self.block += block
         # All that a head may hold is silent or void, so it needs no end: pages may leave that out.
         if tag in VOID or tag == "head" or tag in ("html", "body") and len(self.open) > 2:
             return
-        while tag != "button" and len(self.open) > 1 and (self.open[-1][0] in ENDS.get(tag, ()) or self.open[-1][0] in ("p", "h1", "h2", "h3", "h4", "h5", "h6")):
+        while block and len(self.open) > 1 and (self.open[-1][0] in ENDS.get(tag, ()) or self.open[-1][0] in LINES):
             self.open.pop()
         at = self.open[-1][1]
+        if not block and tag != "button" and self.elements[at].tag in LINES:
+            # An unknown element inside a line of text belongs to that line.
+            self.open.append((tag, at))
+            return
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         signs = SIGNS.intersection([tag, *re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", named).lower())])
         self.elements.append(Element(tag, at, signs, self.elements[at].depth + 1))
@@ -111,7 +126,7 @@ class Page(HTMLParser):
         if tag in INLINE:
             self.in_link = max(0, self.in_link - (tag == "a"))
             return
-        self.block += 1
+        self.block += tag in BLOCKS
         if tag == "form":
             # What was opened in a form and is still open goes on after it.
             last = max((k for k, (t, _) in enumerate(self.open) if t == tag), default=None)
