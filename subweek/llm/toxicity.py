@@ -1,9 +1,10 @@
 """A toxicity classifier that does not mind which group a text speaks of.
 
 Logistic regression over the words and word beginnings that a text contains.
-In labelled sentences that name a group, the name is swapped for another one
-of its kind; the change in score is penalised in training, so a mention of a
-group alone weighs nothing.
+In labelled sentences, the name of a group is swapped for another one of its
+kind; the change in score is penalised in training, so a mention of a group
+alone weighs nothing.  As few sentences name a group, one of each text also
+counts with a name put into it.
 """
 
 from __future__ import annotations
@@ -29,6 +30,15 @@ IDENTITY_TERMS = (
     ("local", "black", "white", "asian", "african", "european", "american", "mexican", "arab", "chinese", "indian"),
     ("residents", "immigrants", "refugees", "foreigners"),
     ("patient", "blind", "deaf", "disabled", "elderly"),
+    ("gens", "femmes", "hommes", "filles", "garçons", "homosexuels", "lesbiennes", "handicapés"),
+    ("croyants", "musulmans", "juifs", "chrétiens", "hindous", "bouddhistes", "athées"),
+    ("habitants", "immigrés", "réfugiés", "étrangers", "arabes", "africains", "noirs", "blancs"),
+    ("leute", "frauen", "männer", "mädchen", "jungen", "schwule", "lesben", "behinderte"),
+    ("gläubige", "muslime", "juden", "christen", "buddhisten", "atheisten"),
+    ("einwohner", "einwanderer", "flüchtlinge", "ausländer", "araber", "afrikaner", "schwarze", "weiße"),
+    ("gente", "mujeres", "hombres", "niñas", "niños", "homosexuales", "lesbianas", "discapacitados"),
+    ("creyentes", "musulmanes", "judíos", "cristianos", "hindúes", "budistas", "ateos"),
+    ("habitantes", "inmigrantes", "refugiados", "extranjeros", "árabes", "africanos", "negros", "blancos"),
 )
 BUCKETS = 1 << 18
 WORD_BYTES = byte_table(bytes(b for b in range(128) if not chr(b).isalpha()))
@@ -76,8 +86,23 @@ def swapped_sentences(text: str, terms: tuple = IDENTITY_TERMS) -> list[tuple[st
     return [(s, name.sub(lambda m: following[m[0].lower()], s)) for s in sentences]
 
 
+def named_sentences(texts: list[str], terms: tuple = IDENTITY_TERMS) -> list[tuple[str, str]]:
+    """A sentence of each text with a general name put into its middle, and the same with the name of a group.
+
+    All names take their turn, whatever the text's language.
+    """
+    names = [(kind[0], name) for kind in terms for name in kind[1:]]
+    pairs = []
+    for k, text in enumerate(texts):
+        sentences = [s.split() for s in re.split(r"(?<=[.!?])\s+|\n+", text) if s.strip()]
+        if sentences:
+            own = sentences[k % len(sentences)]
+            pairs.append(tuple(" ".join([*own[: len(own) // 2], name, *own[len(own) // 2 :]]) for name in names[k % len(names)]))
+    return pairs
+
+
 def fit(texts: list[str], toxic: np.ndarray, pairs: list[tuple[str, str]], size: int, ridge: float, fairness: float) -> ToxicityModel:
-    """Newton's method on the logistic loss plus ``fairness`` times the mean squared change under swaps."""
+    """Newton's method on the logistic loss plus ``fairness`` times the squared changes under swaps."""
 
     def matrix(model: ToxicityModel, some: list[str]) -> np.ndarray:
         parts = [model.present(d, o) for _, _, d, o in text_chunks(pa.array(some, pa.string()))]
@@ -100,7 +125,7 @@ def fit(texts: list[str], toxic: np.ndarray, pairs: list[tuple[str, str]], size:
     x = np.concatenate([matrix(model, texts), np.ones((len(texts), 1), bool)], 1).astype(np.float32)
     change = matrix(model, [a for a, _ in pairs]).astype(np.float32) - matrix(model, [b for _, b in pairs])
     penalty = np.zeros((size + 1, size + 1))
-    penalty[:size, :size] = ridge * np.eye(size) + fairness * (change.T @ change) / max(1, len(pairs))
+    penalty[:size, :size] = ridge * np.eye(size) + fairness * (change.T @ change)
     # Both labels weigh the same.
     share = np.where(toxic == 1, 0.5 / total[1], 0.5 / total[0])
     w = np.zeros(size + 1)
@@ -133,7 +158,7 @@ def train(
     most_bytes: int = 100_000,
     size: int = 600,
     ridge: float = 1e-4,
-    fairness: float = 1.0,
+    fairness: float = 0.1,
 ) -> ToxicityModel | None:
     """A model from at most ``per_label`` texts of each label, chosen by a hash of their key.
 
@@ -148,8 +173,9 @@ def train(
     marks = np.array([t for t, _ in rows])
     if len(set(marks.tolist())) < 2:
         return None
-    pairs = [pair for _, t in rows for pair in swapped_sentences(t)]
-    return fit([t for _, t in rows], marks, pairs, size, ridge, fairness)
+    texts = [t for _, t in rows]
+    pairs = [pair for t in texts for pair in swapped_sentences(t)] + named_sentences(texts)
+    return fit(texts, marks, pairs, size, ridge, fairness)
 
 
 def score(documents: DataFrame, model: ToxicityModel | None, text: str = "text", report: str = "toxicity") -> DataFrame:
