@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from subweek.llm import centroids, contamination, copies, fill_middle, language, packing, repeats, secrets, simhash, sketches, toxicity, webpages
-from subweek.sources.storage import checkpointed
+from subweek.sources.storage import checkpointed, fresh_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,7 +35,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document's tokens lies in the packed sequences."""
-    pieces = packing.pack_documents(_table(spark, folder, "documents"))
+    pieces = packing.store_buckets(packing.pack_documents(_table(spark, folder, "documents")), fresh_dir(spark, "sequences"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
@@ -70,16 +70,20 @@ def next_keys(table: DataFrame, key: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """How alike each document's sketch is to that of an edited copy and of the next document.
 
-    The edit replaces the last quarter of a text by the beginning of the next one.
+    The edit replaces the last quarter of a text by the beginning of the next
+    one.  Every row gives one row.  Documents without an id come first, those
+    that share an id follow each other in an order that their texts decide,
+    and rows that repeat id and text have the same next document.
     """
     documents = _table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    quarter = documents.select("doc_id", F.floor(F.length("text") / 4).cast("int").alias("take"))
-    wanted = next_keys(documents, "doc_id").join(quarter, "doc_id").select(F.col("doc_id").alias("to"), F.col("next_key").alias("doc_id"), "take")
-    heads = documents.join(wanted, "doc_id").select(
-        F.col("to").alias("doc_id"), "take", F.substring(F.col("text"), F.lit(1), F.col("take")).alias("head"), sketches.sketch(F.col("text")).alias("next")
-    )
+    documents = documents.withColumn("at", F.struct("doc_id", F.xxhash64("text").alias("hash")))
+    keys = documents.select("at", F.floor(F.length("text") / 4).cast("int").alias("take")).distinct()
+    wanted = next_keys(keys, "at").join(keys, "at").select(F.col("at").alias("to"), F.col("next_key").alias("at"), "take")
+    heads = documents.join(wanted, "at").select(
+        F.col("to").alias("at"), "take", F.substring(F.col("text"), F.lit(1), F.col("take")).alias("head"), sketches.sketch(F.col("text")).alias("next")
+    ).dropDuplicates(["at"])
     size = F.length("text")
-    edited = documents.join(heads, "doc_id").select(
+    edited = documents.join(heads, "at").select(
         "doc_id", "text", "next", F.concat(F.substring(F.col("text"), F.lit(1), size - F.col("take")), "head").alias("edited")
     )
     own = edited.select(

@@ -3,14 +3,15 @@
 Each document's tokens are cut by the binary digits of their number: as many
 pieces of the longest length as fit, then one piece for each binary digit of
 the rest.  Every piece is a sequence of its own, so no sequence crosses
-documents and none needs padding; training takes batches from the bucket of
-one length at a time.
+documents and none needs padding.  Pieces of equal length are stored together
+in a bucket, and training takes each batch from one bucket.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subweek.llm.spans import text_chunks
+from subweek.sources import storage
 
 END_OF_DOCUMENT = 1
 LONGEST = 2048
@@ -28,6 +30,9 @@ LONGEST = 2048
 PIECES = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 #: Strings with an id of their own.
 SPECIAL = {"<|endoftext|>": 50256}
+#: Much white space before something else.  All but its last character is one piece, which the pattern
+#: above finds by going back from the end, on a stack too small for a million characters.
+LONG_SPACE = re.compile(rf"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{{100000,}}+(?!{'|'.join(map(re.escape, SPECIAL))}|\Z)")
 
 
 def encoder(ranks: bytes) -> tiktoken.Encoding:
@@ -36,6 +41,13 @@ def encoder(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=PIECES, mergeable_ranks=tokens, special_tokens=SPECIAL)
 
 
+def encoded(vocabulary: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of a text, which may have any amount of white space in a row."""
+    cuts = [m.end() - 1 for m in LONG_SPACE.finditer(text)] if len(text) > 100_000 else []
+    parts = [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)])]
+    return np.concatenate([vocabulary.encode_to_numpy(part, allowed_special="all") for part in parts])
+
+
 def binary_pieces(tokens: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
     """Row number and length of each piece, longest first, for texts of so many tokens."""
     sizes = [longest] + [1 << b for b in range(longest.bit_length() - 2, -1, -1)]
@@ -73,11 +85,11 @@ def pack_documents(
     source = documents.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary.value).encode_to_numpy
+        known = encoder(vocabulary.value)
         for batch in batches:
             for first, last, data, offsets in text_chunks(batch.column("text")):
                 raw, cuts = data.tobytes(), offsets.tolist()
-                ids = [encode(raw[a:b].decode(), allowed_special="all").astype("<u4").tobytes() + end for a, b in zip(cuts, cuts[1:])]
+                ids = [encoded(known, raw[a:b].decode()).astype("<u4").tobytes() + end for a, b in zip(cuts, cuts[1:])]
                 tokens = np.array([len(x) // 4 for x in ids])
                 rows, lengths = binary_pieces(tokens, longest)
                 ends = np.cumsum(lengths)
@@ -100,3 +112,15 @@ def pack_documents(
         F.col("key").alias(key), "start", "length", "ids", "doc_tokens",
         F.monotonically_increasing_id().alias("sequence_id"), F.lit(0).cast("long").alias("offset"),
     )
+
+
+def store_buckets(pieces: DataFrame, folder: str, shares: int = 32) -> DataFrame:
+    """Store the pieces in ``folder`` with one bucket (a Parquet partition) for each length.
+
+    Most pieces have the longest length, so each bucket is dealt out in
+    ``shares`` parts, and Spark splits and joins those to files of even size.
+    Returns the stored pieces.
+    """
+    dealt = pieces.withColumn("share", F.col("sequence_id") % shares).hint("rebalance", F.col("length"), F.col("share")).drop("share")
+    dealt.write.partitionBy("length").parquet(folder)
+    return storage.read_partitioned(pieces.sparkSession, folder, pieces.schema, "length")
