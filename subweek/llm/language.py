@@ -98,9 +98,14 @@ def train(
     used.  Without any there is nothing to learn: the result is ``None``.
     """
     known = documents.where(learn_from & F.col(text).isNotNull() & F.col(language).isNotNull())
-    order = Window.partitionBy("language").orderBy(F.xxhash64("key"), "key")
-    names = known.select(F.col(key).alias("key"), F.col(language).cast("string").alias("language"))
-    sample = names.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language).drop("n")
+    order = Window.partitionBy("language").orderBy("hash", "key")
+    names = known.select(F.col(key).alias("key"), F.col(language).cast("string").alias("language"), F.xxhash64(key).alias("hash"))
+    # Hashes spread evenly, so a language's lowest ones lie below a share that its count tells: about twice
+    # as many as needed are ordered, however many texts the language has.
+    counts = names.groupBy("language").agg(F.count("*").alias("texts"))
+    place = (F.col("hash").cast("double") + 2.0**63) / 2.0**64
+    lowest = names.join(F.broadcast(counts), "language").where(place * F.col("texts") <= 2 * per_language + 50)
+    sample = lowest.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language).select("key", "language")
     texts = known.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
