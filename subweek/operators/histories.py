@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subweek import schemas
@@ -60,29 +60,36 @@ def status_spells(snapshots: DataFrame) -> DataFrame:
 def notice_answers(notices: DataFrame, kept_topups: DataFrame, markets: DataFrame) -> DataFrame:
     """Per market, week and channel: notices, and those with a top-up within 24 hours.
 
-    An answer falls on the notice's day or the next, so notices meet top-ups
-    by subscriber and day, each top-up time once.
+    A notice meets the single top-ups of its own hour, and of every later hour
+    only the first one.  So the most rows that one task must order are a
+    line's top-ups of one hour, or its hours of one day.
     """
     channel = F.upper(F.trim("notify_channel"))
+    none = F.lit(None).cast("timestamp_ntz")
     own = (
         first_delivery(notices, ["market_id", "msisdn", "event_ts", "notify_channel"])
         .join(known_markets(markets), "market_id", "left_semi")
-        .withColumns({"msisdn": cleaning.clean_msisdn("msisdn"), "day": cleaning.activity_date("event_ts")})
+        .withColumns({"msisdn": cleaning.clean_msisdn("msisdn"), "hour": _hour("event_ts")})
         .where(F.col("msisdn").isNotNull() & F.col("event_ts").isNotNull())
-        .select(*SUBSCRIBER, "day", "event_ts", F.when(channel != "", channel).alias("notify_channel"), F.lit(None).cast("timestamp_ntz").alias("topup_ts"))
-    )
-    times = kept_topups.select(*SUBSCRIBER, "event_ts", "activity_date").distinct()
-    answers = times.select(
-        *SUBSCRIBER, F.explode(F.array("activity_date", F.date_sub("activity_date", 1))).alias("day"), "event_ts",
-        F.lit(None).cast("string").alias("notify_channel"), F.col("event_ts").alias("topup_ts"),
+        .select(*SUBSCRIBER, "hour", "event_ts", F.when(channel != "", channel).alias("notify_channel"), none.alias("topup_ts"))
+        .withColumn("is_notice", F.lit(True))
     )
+    times = kept_topups.select(*SUBSCRIBER, _hour("event_ts").alias("hour"), "event_ts").distinct()
+    other = [F.lit(None).cast("string").alias("notify_channel"), F.col("event_ts").alias("topup_ts"), F.lit(False).alias("is_notice")]
     # From the latest time back, RANGE frames include a top-up at the very time of the notice.
-    later = Window.partitionBy(*SUBSCRIBER, "day").orderBy(F.desc("event_ts")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    later = Window.partitionBy(*SUBSCRIBER, "hour").orderBy(F.desc("event_ts")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    asked = own.union(times.select("*", *other)).withColumn("soon", F.min("topup_ts").over(later)).where("is_notice")
+
+    # An answer in a later hour falls on the notice's day or the next.
+    firsts = times.groupBy(*SUBSCRIBER, "hour").agg(F.min("event_ts").alias("event_ts")).select("*", *other, none.alias("soon"))
+    day = F.to_date("hour")
+    both = asked.withColumn("day", day).unionByName(firsts.withColumn("day", F.explode(F.array(day, F.date_sub(day, 1)))))
+    # Within an hour notices come first, so the rows before them are of later hours only.
+    hours = Window.partitionBy(*SUBSCRIBER, "day").orderBy(F.desc("hour"), F.desc("is_notice")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    answer = F.coalesce("soon", F.min("topup_ts").over(hours))
     waited = F.expr("CAST(CAST(answer_ts - event_ts AS INTERVAL SECOND) AS DECIMAL(18, 6))").cast("double") / 3600
     answered = (
-        own.withColumn("is_notice", F.lit(True))
-        .unionByName(answers.withColumn("is_notice", F.lit(False)))
-        .withColumn("answer_ts", F.min("topup_ts").over(later))
+        both.withColumn("answer_ts", answer)
         .where("is_notice")
         .withColumn("hours", waited)
         .withColumn("hours", F.when(F.col("hours") <= 24, F.col("hours")))
@@ -92,6 +99,10 @@ def notice_answers(notices: DataFrame, kept_topups: DataFrame, markets: DataFram
     )
 
 
+def _hour(ts: str) -> Column:
+    return F.date_trunc("hour", ts).cast("timestamp_ntz")
+
+
 def trend_weeks(recharge_daily: DataFrame, pack_daily: DataFrame, cutoffs: Sequence[dt.date], weeks: int) -> DataFrame:
     """Totals and active weeks of the ``weeks`` weeks up to each cutoff, in one pass."""
 
