@@ -1,9 +1,11 @@
-"""Pack types that subscribers buy in the same week."""
+"""Packs that go together: types bought in the same week, and what to offer next."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subweek.sources.storage import checkpointed
@@ -41,3 +43,37 @@ def bought_together(pack_daily: DataFrame, least_support: float = 0.001) -> Data
         .join(single, "item").groupBy("market_id", "pack_types", "baskets", "support").agg(F.product("alone").alias("chance"))
         .select("market_id", "pack_types", "baskets", "support", (F.col("support") / F.col("chance")).alias("lift"))
     )
+
+
+def next_offers(population: DataFrame, kept_packs: DataFrame, cutoff: dt.date, offers: int = 3, half_life_days: int = 28) -> DataFrame:
+    """The packs to offer each subscriber of ``population`` next, best first.
+
+    What a subscriber bought comes first, recent purchases weighing more.
+    Where that is not enough, the packs follow that most buyers of its
+    favourite one bought too, and then the market's most bought ones.  A pack
+    is a type with its validity, so a market has some dozens at most, and the
+    lists per subscriber and per pack stay that short.
+    """
+    subscriber = ["market_id", "msisdn"]
+    pack = F.struct("pack_type", "validity_days")
+    weight = F.pow(F.lit(0.5), F.datediff(F.lit(cutoff), "activity_date") / half_life_days)
+    known = F.col("pack_type").isNotNull() & F.col("validity_days").isNotNull() & (F.col("activity_date") <= F.lit(cutoff))
+    bought = kept_packs.where(known).groupBy(*subscriber, pack.alias("pack")).agg(F.sum(weight).alias("score"))
+
+    def best_first(score: str) -> Column:
+        return F.transform(F.array_sort(F.collect_list(F.struct(-F.col(score), F.col("pack")))), lambda x: x["pack"])
+
+    own = checkpointed(bought.groupBy(*subscriber).agg(best_first("score").alias("own")))
+    each = own.select("market_id", F.explode("own").alias("favourite"), "own")
+    market = each.groupBy("market_id", F.col("favourite").alias("pack")).agg(F.count("*").alias("buyers"))
+    popular = market.groupBy("market_id").agg(best_first("buyers").alias("popular"))
+    pairs = each.select("market_id", "favourite", F.explode("own").alias("pack")).where("pack <> favourite")
+    also = pairs.groupBy("market_id", "favourite", "pack").agg(F.count("*").alias("buyers"))
+    also = also.groupBy("market_id", "favourite").agg(best_first("buyers").alias("also"))
+    asked = population.join(own, subscriber, "left").withColumn("favourite", F.get("own", F.lit(0)))
+    lists = asked.join(F.broadcast(also), ["market_id", "favourite"], "left").join(F.broadcast(popular), "market_id")
+    none = F.array().cast(own.schema["own"].dataType)
+    ranked = F.slice(F.array_distinct(F.concat(F.coalesce("own", none), F.coalesce("also", none), "popular")), 1, offers)
+    return lists.select("market_id", "week_end", "msisdn", F.posexplode(ranked).alias("place", "pack")).select(
+        "market_id", "week_end", "msisdn", (F.col("place") + 1).alias("rank"), "pack.pack_type", "pack.validity_days"
+    )

@@ -134,9 +134,11 @@ def kept_topups(
     )
 
 
-def kept_packs(packs: DataFrame, markets: DataFrame, unique_events: bool = False, days=None) -> DataFrame:
-    """Pack purchases staging keeps, one per ``event_id``, type normalised."""
-    cols = ["market_id", "msisdn", "event_ts", "pack_type", "qty", "amount"]
+def kept_packs(
+    packs: DataFrame, markets: DataFrame, unique_events: bool = False, days=None, extra: tuple[str, ...] = ()
+) -> DataFrame:
+    """Pack purchases staging keeps, one per ``event_id``, type normalised; ``extra`` names further columns to keep."""
+    cols = ["market_id", "msisdn", "event_ts", "pack_type", "qty", "amount", *extra]
     first = _events(packs, cols, unique_events, days)
     ids = known_markets(markets)
     return (
