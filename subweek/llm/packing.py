@@ -122,5 +122,6 @@ def store_buckets(pieces: DataFrame, folder: str, shares: int = 32) -> DataFrame
     Returns the stored pieces.
     """
     dealt = pieces.withColumn("share", F.col("sequence_id") % shares).hint("rebalance", F.col("length"), F.col("share")).drop("share")
-    dealt.write.partitionBy("length").parquet(folder)
+    # Half the bytes of most ids are zero, which Zstandard packs better than the default.
+    dealt.write.partitionBy("length").option("compression", "zstd").parquet(folder)
     return storage.read_partitioned(pieces.sparkSession, folder, pieces.schema, "length")
