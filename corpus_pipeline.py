@@ -57,8 +57,8 @@ def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cuts the documents' tokens into sequences of power-of-two length, stored in a bucket for each length."""
-    return packing.store_buckets(packing.pack_documents(docs), fresh_dir(spark, "sequences"))
+    """Cuts the documents' tokens into sequences of power-of-two length; ``packing.store_buckets`` stores equal lengths together."""
+    return packing.pack_documents(docs)
 
 
 STAGES = [
