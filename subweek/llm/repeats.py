@@ -37,6 +37,8 @@ Places = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.nda
 #: passage and first symbol of every repeated window, sorted.
 Search = Callable[[np.ndarray, np.ndarray, list[bytes], int], tuple[np.ndarray, np.ndarray]]
 
+#: Parts that the copies of one run are judged in.
+SHARES = 256
 #: Passages whose suffixes are sorted together, more if more share a gram.
 COLLECTION = 2000
 
@@ -108,12 +110,12 @@ def same_as_before(*columns: np.ndarray) -> np.ndarray:
     return same
 
 
-def verdicts(run, content, doc, start, first_stays: bool, known=None) -> tuple[np.ndarray, np.ndarray]:
+def verdicts(run, content, doc, start, first_stays: bool) -> tuple[np.ndarray, np.ndarray]:
     """For each occurrence of ``content`` under ``run``: whether it is a repeat, and whether it speaks for its content.
 
     ``doc`` and ``start`` order the occurrences.  With ``first_stays`` only
     later ones are repeats, else all that have another.  One occurrence of
-    each content speaks for it.  ``known`` marks those that had another elsewhere.
+    each content speaks for it.
     """
     order = np.lexsort((start, doc, content, run))
     r, c, d, s = run[order], content[order], doc[order], start[order]
@@ -121,8 +123,6 @@ def verdicts(run, content, doc, start, first_stays: bool, known=None) -> tuple[n
     twin = same_as_before(r, c, d, s)
     group = np.cumsum(~again) - 1
     others = np.bincount(group, ~twin, group[-1] + 1 if len(group) else 0)[group] > 1
-    if known is not None:
-        others |= np.bincount(group, known[order], group[-1] + 1 if len(group) else 0)[group] > 0
     first = np.maximum.accumulate(np.where(again, 0, np.arange(len(r))))
     repeat = (d != d[first]) | (s != s[first]) if first_stays else others
     out = np.zeros((2, len(r)), bool)
@@ -154,6 +154,28 @@ def _codes(docs) -> np.ndarray:
     return pc.rank(docs, tiebreaker="dense").to_numpy().astype(np.int64)
 
 
+def judged_runs(found: DataFrame, first_stays: bool) -> DataFrame:
+    """Which runs are repeats (``gone``), and which stand for their content in a search (``ask``).
+
+    Copies of a run are told by what its group comes to, not by sorting the
+    group in one task: each group is added up in ``SHARES`` parts first, and
+    its runs meet the result part by part.
+    """
+    spot, same = F.struct("doc", "start"), ["run", "content"]
+    said = found.where("speaks").withColumn("share", F.pmod(F.xxhash64("doc", "start"), F.lit(SHARES)))
+    parts = said.groupBy(*same, "share").agg(F.min(spot).alias("first"), F.max(spot).alias("last"), F.bool_or("gone").alias("known"))
+    whole = parts.groupBy(*same).agg(F.min("first").alias("first"), F.max("last").alias("last"), F.bool_or("known").alias("known"))
+    # A run whose least gram other contents have too goes into the search with one of its copies.
+    mixed_runs = whole.groupBy("run").count().where("count > 1").select("run", F.lit(True).alias("mixed"))
+    whole = whole.join(mixed_runs, "run", "left")
+    told = said.join(parts.select(*same, "share").join(whole, same), [*same, "share"])
+    repeat = spot != F.col("first") if first_stays else (F.col("first") != F.col("last")) | F.col("known")
+    ask = F.coalesce("mixed", F.lit(False)) & (spot == F.col("first"))
+    columns = ["doc", "run", "start", "count", "lead"]
+    judged = told.select(*columns, (F.col("gone") | repeat).alias("gone"), ask.alias("ask")).where("gone OR ask")
+    return judged.union(found.where("NOT speaks AND gone").select(*columns, "gone", F.lit(False)))
+
+
 def repeated_spans(
     documents: DataFrame, key: str, text: str, places: Places, search: Search, window: int, gram: int, first_stays: bool
 ) -> DataFrame:
@@ -180,25 +202,11 @@ def repeated_spans(
                 columns = [settled, start, count, lead.astype(np.int32), content, repeat, speaks]
                 yield pa.RecordBatch.from_arrays([docs.take(pa.array(row[some])), *(pa.array(c[some]) for c in columns)], RUN_COLUMNS)
 
-    def judge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_runs(batches):
-            run, start, content, gone, speaks = (table.column(c).to_numpy() for c in ("run", "start", "content", "gone", "speaks"))
-            gone, ask, at = gone.copy(), np.zeros(len(run), bool), np.flatnonzero(speaks)
-            repeat, speaker = verdicts(run[at], content[at], _codes(table.column("doc"))[at], start[at], first_stays, gone[at])
-            gone[at] |= repeat
-            _, which = np.unique(run[at], return_inverse=True)
-            ask[at] = speaker & (np.bincount(which, speaker)[which] > 1)
-            some = pa.array(gone | ask)
-            out = table.select(["doc", "run", "start", "count", "lead"]).append_column("gone", pa.array(gone)).append_column("ask", pa.array(ask))
-            yield from out.filter(some).to_batches()
-
     found = source.mapInArrow(list_runs, f"doc {kind}, run long, start long, count long, lead int, content long, gone boolean, speaks boolean")
-    judged = found.repartition("run").sortWithinPartitions("run").mapInArrow(
-        judge_runs, f"doc {kind}, run long, start long, count long, lead int, gone boolean, ask boolean"
-    )
     folder = fresh_dir(documents.sparkSession, "runs")
-    judged.write.parquet(folder)
-    judged = documents.sparkSession.read.parquet(folder)
+    found.write.parquet(f"{folder}/found")
+    judged_runs(documents.sparkSession.read.parquet(f"{folder}/found"), first_stays).write.parquet(f"{folder}/judged")
+    judged = documents.sparkSession.read.parquet(f"{folder}/judged")
     asked = judged.where("ask").groupBy("doc").agg(F.collect_list(F.struct("run", "start", "count", "lead")).alias("asked"))
 
     def list_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
