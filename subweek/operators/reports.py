@@ -19,8 +19,10 @@ from pyspark.sql.window import Window
 from subweek import schemas
 from subweek.functions import dates
 from subweek.operators import recharge
+from subweek.sources.storage import broadcast_if_bounded, checkpointed
 
 KEYS = ("market_id", "msisdn")
+MAX_TOUCHED = 1_000_000  # size bound checked before broadcasting late subscriber-cutoffs
 
 
 def week_grid(markets: DataFrame, first, last) -> DataFrame:
@@ -144,8 +146,11 @@ def features_both_ways(kept_topups: DataFrame, cutoffs, lag_days: int) -> DataFr
     the event's earliest delivery).  Each subscriber-day keeps its full
     totals and the short list of its visibility groups; after the day is
     attached to its cutoffs, the on-time totals are the sum of the groups
-    visible by then.  Both feature sets then come out of one aggregation --
-    no join, and only daily-sized data is shuffled before the expansion.
+    visible by then.  Both feature sets then come out of one aggregation.
+
+    Only subscribers and cutoffs that a late event touches get a row.  They
+    are few, so their keys are listed first, and the days of all others never
+    reach the aggregation.
     """
     money = T.DecimalType(38, 2)
     visible_from = dates.week_end(F.date_sub(F.col("delivery_date"), lag_days))
@@ -165,7 +170,15 @@ def features_both_ways(kept_topups: DataFrame, cutoffs, lag_days: int) -> DataFr
         "amount",
         "vis",
     )
-    facts = recharge.attach_cutoffs(days, cutoffs)
+    days = checkpointed(days)
+    last = F.least(F.date_sub("late.v", 7), F.date_add("week_end", recharge.LOOKBACK_DAYS))
+    touched = (
+        days.select(*KEYS, "week_end", F.explode(F.filter("vis", lambda g: g["v"] > F.col("week_end"))).alias("late"))
+        .select(*KEYS, F.explode(F.sequence("week_end", last, F.expr("INTERVAL 7 DAYS"))).alias("cutoff"))
+        .distinct()
+    )
+    touched = broadcast_if_bounded(checkpointed(touched), MAX_TOUCHED)
+    facts = recharge.attach_cutoffs(days, cutoffs).join(touched, [*KEYS, "cutoff"], "left_semi")
     seen = F.filter("vis", lambda g: g["v"] <= F.col("cutoff"))
     some = F.size(seen) > 0
     facts = facts.select(

@@ -20,9 +20,9 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
-def weekly_distinct_rechargers(recharge_daily: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct recharging msisdn per market and week (HyperLogLog++)."""
-    return recharge_daily.groupBy("market_id", "week_end").agg(
+def weekly_distinct_rechargers(recharges: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """Estimated distinct recharging msisdn per market and week (HyperLogLog++); rows may be events or days."""
+    return recharges.groupBy("market_id", "week_end").agg(
         F.approx_count_distinct("msisdn", rsd).cast("double").alias("rechargers_est")
     )
 

@@ -184,7 +184,8 @@ def sampled_abt(
 
 def approx_weekly_rechargers(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct recharging subscribers per market and week."""
-    return sketches.weekly_distinct_rechargers(common.staged_recharges(spark, root))
+    kept = _kept_topups(spark, root)
+    return sketches.weekly_distinct_rechargers(kept.withColumn("week_end", dates.week_end("activity_date")))
 
 
 def approx_topup_quantiles(spark: SparkSession, root: str) -> DataFrame:

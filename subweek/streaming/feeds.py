@@ -126,11 +126,11 @@ def _clean_packs(events: DataFrame, market_ids: DataFrame) -> DataFrame:
     )
 
 
-def upsert_totals(batch: DataFrame, table: str, keys: Sequence[str], staging: str, batch_id: int) -> None:
+def upsert_totals(batch: DataFrame, table: str, keys: Sequence[str]) -> None:
     """Replace the batch's keys in the week partitions they touch.
 
     Untouched rows of those weeks are kept; the merged weeks are written
-    to a staging folder first, because a table cannot be overwritten while
+    to a scratch folder first, because a table cannot be overwritten while
     it is being read.  The micro-batch is persisted for the call, since
     it is used by several actions.
     """
@@ -147,9 +147,9 @@ def upsert_totals(batch: DataFrame, table: str, keys: Sequence[str], staging: st
             cond = c if cond is None else cond & c
         kept = old.join(batch, cond, "left_anti")
         merged = kept.unionByName(batch)
-        step = f"{staging}/batch={batch_id}"
-        merged.write.mode("overwrite").parquet(step)
-        storage.write_partitions(spark.read.schema(merged.schema).parquet(step), table, "week_end")
+        with storage.scratch_dir(spark, "merge") as step:
+            merged.write.parquet(step)
+            storage.write_partitions(spark.read.schema(merged.schema).parquet(step), table, "week_end")
     finally:
         batch.unpersist()
 
@@ -187,10 +187,9 @@ def start_week_totals(
             F.sum("qty").alias("qty"),
             F.sum("amount").cast(schemas.MONEY).alias("amount"),
         )
-    staging = f"{checkpoint}-merge"
     writer = (
         totals.writeStream.outputMode("update")
-        .foreachBatch(lambda df, bid: upsert_totals(df, table, keys, staging, bid))
+        .foreachBatch(lambda df, _: upsert_totals(df, table, keys))
         .option("checkpointLocation", checkpoint)
         .queryName(f"totals_{kind}_{abs(hash(table)) % 10_000}")
     )
