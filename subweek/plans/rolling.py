@@ -4,13 +4,13 @@ A run for cutoff ``W`` reads the deliveries since the last run and touches
 only the weeks that their events fall in:
 
 ================== =========================================================
-topup_ids, pack_ids ids of all events taken in, bucketed (see ``SeenEvents``)
-recharge_new        daily totals of each run's new top-ups, by run and week
-pack_new            the same for packs
-recharge_daily      staged daily recharges: the sum of all runs' new totals
-pack_daily          staged daily packs
-subscriber_weeks    one row per subscriber and week, which longer figures add up
-figures             the 4-week and 12-week figures of each cutoff
+recharge_ids       ids of all top-ups taken in, bucketed (see ``SeenEvents``)
+recharge_new       daily totals of each run's new top-ups, by run and week
+recharge_daily     staged daily recharges: the sum of all runs' new totals
+pack_ids and so on the same three for packs
+subscriber_weeks   one row per subscriber and week, which longer figures add up
+figures            the 4-week and 12-week figures of each cutoff
+runs               the last delivery day of each run
 ================== =========================================================
 
 Every write replaces whole slices and depends only on what the run reads and
@@ -20,14 +20,16 @@ on earlier runs, so a run that broke off, or ran already, can be repeated.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from subweek import schemas
 from subweek.functions import dates
-from subweek.operators import recharge, rolling, staging
+from subweek.operators import rolling, staging
 from subweek.plans import common
 from subweek.plans.common import run_together
 from subweek.sources import storage
@@ -46,9 +48,9 @@ class Feed:
     """How one feed is staged: the rows that count, their daily totals, and the keys of these."""
 
     name: str
-    kept: object
-    daily: object
-    schema: object
+    kept: Callable[..., DataFrame]
+    daily: Callable[[DataFrame], DataFrame]
+    schema: T.StructType
 
     @property
     def keys(self) -> list[str]:
@@ -65,12 +67,14 @@ def _runs(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     return storage.read_or_empty(spark, path, schema)
 
 
-def take_in(feed: Feed, deliveries: DataFrame, markets: DataFrame, root: str, after: dt.date, through: dt.date) -> list[dt.date]:
-    """Stage the events that the deliveries of (after, through] bring; return the weeks they touch.
+def take_in(feed: Feed, deliveries: DataFrame, markets: DataFrame, root: str, done: list[dt.date], through: dt.date) -> list[dt.date]:
+    """Stage the events that the deliveries since the last run of ``done`` bring; return the weeks they touch.
 
     Only those weeks' slices of the daily table are rewritten, from the
-    stored totals of all runs.  An empty delivery touches none.
+    stored totals of ``done`` and this run.  What a run left that broke off
+    is not among them.  An empty delivery touches no week.
     """
+    after = max(done, default=BEFORE_ALL)
     spark = deliveries.sparkSession
     seen = SeenEvents(spark, f"{root}/{feed.name}_ids")
     arrived = deliveries.where((F.col("delivery_date") > F.lit(after)) & (F.col("delivery_date") <= F.lit(through)))
@@ -81,7 +85,7 @@ def take_in(feed: Feed, deliveries: DataFrame, markets: DataFrame, root: str, af
     runs = _runs(spark, totals, feed)
     weeks = sorted(r[0] for r in runs.where(F.col("run") == F.lit(through)).select("week_end").distinct().collect())
     if weeks:
-        whole = runs.where(F.col("week_end").isin(weeks)).groupBy(*feed.keys).agg(
+        whole = runs.where(F.col("week_end").isin(weeks) & F.col("run").isin([*done, through])).groupBy(*feed.keys).agg(
             F.sum("qty").alias("qty"), F.sum("amount").cast(schemas.MONEY).alias("amount")
         )
         storage.write_partitions(whole.select(*feed.schema.names), f"{root}/{feed.name}_daily", "week_end")
@@ -103,11 +107,11 @@ def advance(spark: SparkSession, root: str, topups: DataFrame, packs: DataFrame,
     done = sorted(r[0] for r in storage.read_or_empty(spark, f"{root}/runs", "through date").distinct().collect())
     if done and through < done[-1]:
         raise ValueError(f"deliveries up to {done[-1]} are in already, {through} lies before")
-    after = max((d for d in done if d < through), default=BEFORE_ALL)
+    before = [d for d in done if d < through]
     touched: set[dt.date] = set()
     run_together(
-        lambda: touched.update(take_in(RECHARGES, topups, markets, root, after, through)),
-        lambda: touched.update(take_in(PACKS, packs, markets, root, after, through)),
+        lambda: touched.update(take_in(RECHARGES, topups, markets, root, before, through)),
+        lambda: touched.update(take_in(PACKS, packs, markets, root, before, through)),
     )
     if touched:
         sides = [staged(spark, root, feed).where(F.col("week_end").isin(sorted(touched))) for feed in (RECHARGES, PACKS)]

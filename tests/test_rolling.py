@@ -48,7 +48,9 @@ def test_late_events_change_later_runs_only(spark, feeds, tmp_path):
         rolling.advance(spark, store, *feeds, D(2024, 5, 14))
 
 
-def test_a_run_that_broke_off_can_be_repeated(spark, feeds, tmp_path, monkeypatch):
+@pytest.mark.parametrize("day, figure", [(21, (4, Decimal("22.50"), 3, None)), (22, (5, Decimal("27.50"), 3, None))])
+def test_a_run_that_broke_off_can_be_repeated(spark, feeds, tmp_path, monkeypatch, day, figure):
+    """The next run may be of the same day or of a later one."""
     store = str(tmp_path)
     rolling.advance(spark, store, *feeds, D(2024, 5, 14))
 
@@ -59,8 +61,8 @@ def test_a_run_that_broke_off_can_be_repeated(spark, feeds, tmp_path, monkeypatc
         patch.setattr(rolling.rolling, "subscriber_weeks", broken)
         with pytest.raises(OSError):
             rolling.advance(spark, store, *feeds, D(2024, 5, 21))
-    rolling.advance(spark, store, *feeds, D(2024, 5, 21))
-    assert figures(spark, store, D(2024, 5, 19))["1"] == (4, Decimal("22.50"), 3, None)
+    rolling.advance(spark, store, *feeds, D(2024, 5, day))
+    assert figures(spark, store, D(2024, 5, 19))["1"] == figure
 
 
 def test_seen_ids_are_read_in_place(spark, tmp_path):
