@@ -76,7 +76,8 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     and rows that repeat id and text have the same next document.
     """
     documents = _table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    documents = documents.withColumn("at", F.struct("doc_id", F.xxhash64("text").alias("hash")))
+    # Both joins below read the same two columns, so Spark shuffles the texts once.
+    documents = documents.select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("at"), "text")
     keys = documents.select("at", F.floor(F.length("text") / 4).cast("int").alias("take")).distinct()
     wanted = next_keys(keys, "at").join(keys, "at").select(F.col("at").alias("to"), F.col("next_key").alias("at"), "take")
     heads = documents.join(wanted, "at").select(
@@ -84,7 +85,7 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     ).dropDuplicates(["at"])
     size = F.length("text")
     edited = documents.join(heads, "at").select(
-        "doc_id", "text", "next", F.concat(F.substring(F.col("text"), F.lit(1), size - F.col("take")), "head").alias("edited")
+        "at.doc_id", "text", "next", F.concat(F.substring(F.col("text"), F.lit(1), size - F.col("take")), "head").alias("edited")
     )
     own = edited.select(
         "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
