@@ -80,3 +80,20 @@ def test_top_k_limits_each_task_before_the_shuffle(spark, small_root):
 
     plan = plan_text(reports.top_rechargers(common.staged_recharges(spark, small_root), W, 10))
     assert plan.count("WindowGroupLimit") >= 2 and "Partial" in plan
+
+
+def test_backfill_gathers_a_subscriber_before_pairing_its_days_with_cutoffs(stored_daily):
+    plan = plan_text(recharge.recharge_features(stored_daily, [W - dt.timedelta(days=7), W]))
+    # Operators are listed from the scan up; the pairing is the Generate.
+    tree = plan.split("\n\n")[0]
+    assert tree.index("Generate") < tree.index("Exchange")
+    assert "REPARTITION_BY_NUM" in plan
+
+
+def test_first_copies_are_sorted_after_the_shuffle_only(spark, small_root):
+    from subweek.operators import staging
+    from subweek.sources.tables import read_table
+
+    plan = plan_text(staging.first_delivery(read_table(spark, small_root, "topup_events")))
+    tree = plan.split("\n\n")[0]
+    assert tree.count("Sort (") == 1 and tree.index("Sort (") < tree.index("Exchange")
