@@ -7,8 +7,6 @@ line never reaches one task with its raw rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -17,21 +15,17 @@ from subweek.functions import cleaning
 from subweek.operators import staging
 
 
-def copies_per_delivery(events: DataFrame, counted: Sequence[str] = ()) -> DataFrame:
+def copies_per_delivery(events: DataFrame) -> DataFrame:
     """Per event and delivery: ``copies`` and the event's ``first_delivery_date``.
 
-    The 0/1 columns named in ``counted`` are added up along with the copies.
-
     The rows are hash-partitioned by ``event_id`` once; the count per
     delivery and the window over the event's deliveries both reuse that
     partitioning, so this is a single shuffle.
     """
     per = (
-        events.select("event_id", "delivery_date", *counted)
-        .where(F.col("event_id").isNotNull())
-        .repartition("event_id")
+        staging.dealt(events.select("event_id", "delivery_date").where(F.col("event_id").isNotNull()), "event_id")
         .groupBy("event_id", "delivery_date")
-        .agg(F.count(F.lit(1)).alias("copies"), *[F.sum(c).alias(c) for c in counted])
+        .agg(F.count(F.lit(1)).alias("copies"))
     )
     first = F.min("delivery_date").over(Window.partitionBy("event_id"))
     return per.withColumn("first_delivery_date", first)
@@ -65,8 +59,10 @@ def delivery_quality(events: DataFrame, markets: DataFrame, feed: str) -> DataFr
     rows, repeat_rows (rows that are not the first copy of their event),
     null_key_rows, unknown_market_rows, late_rows (more than a day after
     the event date), bad_amount_rows.  A row may count in several columns.
-    Flags and copies are counted per event in one pass over the feed.
+    Rows and flags are added up per day before any shuffle.  Only an event's
+    id and delivery date travel, to find the day that counts its first copy.
     """
+    events = events.where(F.col("event_id").isNotNull())
     flagged = staging.with_market_flag(events, markets)
     msisdn = cleaning.clean_msisdn("msisdn")
     null_key = F.col("market_id").isNull() | msisdn.isNull() | F.col("event_ts").isNull()
@@ -81,12 +77,19 @@ def delivery_quality(events: DataFrame, markets: DataFrame, feed: str) -> DataFr
         "late_rows": late,
         "bad_amount_rows": _bad_measure(feed),
     }
-    marked = flagged.withColumns({name: F.when(cond, 1).otherwise(0) for name, cond in flags.items()})
-    per_event = copies_per_delivery(marked, list(flags)).withColumn("repeats", _repeats())
-    return per_event.groupBy(F.lit(feed).alias("feed"), "delivery_date").agg(
-        F.sum("copies").alias("rows"),
-        F.sum("repeats").alias("repeat_rows"),
-        *[F.sum(name).alias(name) for name in flags],
+    days = flagged.groupBy("delivery_date").agg(
+        F.count(F.lit(1)).alias("rows"), *[F.count_if(cond).alias(name) for name, cond in flags.items()]
+    )
+    ids = staging.dealt(events.select("event_id", "delivery_date"), "event_id")
+    first = ids.groupBy("event_id").agg(F.min("delivery_date").alias("delivery_date"))
+    # Both sides have one row per delivery day from here on.
+    firsts = first.groupBy("delivery_date").agg(F.count(F.lit(1)).alias("events"))
+    return days.join(firsts, "delivery_date", "left").select(
+        F.lit(feed).alias("feed"),
+        "delivery_date",
+        "rows",
+        (F.col("rows") - F.coalesce("events", F.lit(0))).alias("repeat_rows"),
+        *flags,
     )
 
 

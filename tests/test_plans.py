@@ -97,3 +97,12 @@ def test_first_copies_are_sorted_after_the_shuffle_only(spark, small_root):
     plan = plan_text(staging.first_delivery(read_table(spark, small_root, "topup_events")))
     tree = plan.split("\n\n")[0]
     assert tree.count("Sort (") == 1 and tree.index("Sort (") < tree.index("Exchange")
+
+
+def test_delivery_quality_shuffles_only_ids_and_dates(spark, small_root):
+    from subweek.operators import quality
+    from subweek.sources.tables import read_table
+
+    markets = read_table(spark, small_root, "markets")
+    plan = plan_text(quality.delivery_quality(read_table(spark, small_root, "topup_events"), markets, "topup"))
+    assert "Window" not in plan and "REPARTITION_BY_NUM" in plan
