@@ -106,3 +106,13 @@ def test_delivery_quality_shuffles_only_ids_and_dates(spark, small_root):
     markets = read_table(spark, small_root, "markets")
     plan = plan_text(quality.delivery_quality(read_table(spark, small_root, "topup_events"), markets, "topup"))
     assert "Window" not in plan and "REPARTITION_BY_NUM" in plan
+
+
+def test_rebuild_features_shuffle_days_not_their_copies_per_cutoff(spark, small_root):
+    from subweek.operators import reports, staging
+    from subweek.sources.tables import read_tables
+
+    kept = staging.kept_topups(*read_tables(spark, small_root, "topup_events", "markets"))
+    tree = plan_text(reports.features_both_ways(kept, [W - dt.timedelta(days=7), W], 2)).split("\n\n")[0]
+    above = tree[: tree.index("Generate")]
+    assert "Exchange" not in above and "Join" not in above
