@@ -116,3 +116,15 @@ def test_rebuild_features_shuffle_days_not_their_copies_per_cutoff(spark, small_
     tree = plan_text(reports.features_both_ways(kept, [W - dt.timedelta(days=7), W], 2)).split("\n\n")[0]
     above = tree[: tree.index("Generate")]
     assert "Exchange" not in above and "Join" not in above
+
+
+def test_model_table_sorts_wide_features_in_small_shares(spark, small_root):
+    from subweek.operators import reports, staging
+    from subweek.sources.tables import read_table
+
+    weeks = [W - dt.timedelta(days=7), W]
+    people = staging.active_population(read_table(spark, small_root, "subscriber_snapshots"), weeks)
+    features = recharge.recharge_features(common.staged_recharges(spark, small_root), weeks)
+    bought = packs.pack_features(common.staged_packs(spark, small_root), weeks)
+    plan = plan_text(reports.model_table_weeks(people, features, bought))
+    assert any("REPARTITION_BY_NUM" in x and "week_end" in x.split("Arguments")[1] for x in plan.split("\n\n") if "Arguments" in x)
