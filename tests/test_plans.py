@@ -108,6 +108,16 @@ def test_delivery_quality_shuffles_only_ids_and_dates(spark, small_root):
     assert "Window" not in plan and "REPARTITION_BY_NUM" in plan
 
 
+def test_topup_status_keeps_small_shares_in_its_sorts(spark, small_root):
+    from subweek.plans import lines
+
+    plan = plan_text(lines.topup_line_status(spark, small_root))
+    # First copies, the days and spells of a subscriber, and the top-ups that look them up.
+    exchanges = [x for x in plan.split("\n\n") if "REPARTITION_BY_NUM" in x]
+    assert any("hashpartitioning(market_id" in x and "activity_date" in x for x in exchanges)
+    assert any("hashpartitioning(market_id" in x and "activity_date" not in x.split("Arguments")[1] for x in exchanges)
+
+
 def test_rebuild_features_shuffle_days_not_their_copies_per_cutoff(spark, small_root):
     from subweek.operators import reports, staging
     from subweek.sources.tables import read_tables
