@@ -3,6 +3,7 @@
 import contextlib
 import datetime as dt
 import io
+import re
 import tempfile
 
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from subweek import schemas
 from subweek.operators import packs, recharge
 from subweek.plans import common
-from subweek.sources import storage
+from subweek.sources import feeds, storage
 
 W = common.DEFAULT_CUTOFF
 
@@ -138,3 +139,27 @@ def test_model_table_sorts_wide_features_in_small_shares(spark, small_root):
     bought = packs.pack_features(common.staged_packs(spark, small_root), weeks)
     plan = plan_text(reports.model_table_weeks(people, features, bought))
     assert any("REPARTITION_BY_NUM" in x and "week_end" in x.split("Arguments")[1] for x in plan.split("\n\n") if "Arguments" in x)
+
+
+def test_events_that_occur_once_are_found_by_shuffling_ids_only(spark, small_root):
+    from subweek.operators import staging
+    from subweek.sources.tables import read_table
+
+    topups = read_table(spark, small_root, "topup_events")
+    plan = plan_text(staging.mark_repeated(topups, topups.limit(0).select("event_id")))
+    shuffled = re.findall(r"\) Exchange\nInput \[(\d+)\]", plan)
+    assert shuffled and all(int(n) <= 2 for n in shuffled)
+
+
+def test_snapshot_files_are_stored_without_a_shuffle(spark, tmp_path, monkeypatch):
+    # Made-up files for the test: four days of one part each.
+    for n in range(1, 5):
+        folder = tmp_path / "files" / f"snapshot_date=2024-05-0{n}" / "part=home"
+        folder.mkdir(parents=True)
+        (folder / "part-0.csv").write_text(",".join(schemas.SNAPSHOT_COLUMNS.names) + f"\n1,991000000{n},ACTIVE,1.00,PRE,2020-01-01\n")
+    table, days = str(tmp_path / "table"), [dt.date(2024, 5, n) for n in range(1, 5)]
+    hints = []
+    monkeypatch.setattr(type(spark.range(1)), "hint", lambda rows, *hint: hints.append(hint) or rows)
+    feeds.load_snapshot_days(spark, str(tmp_path / "files"), days, table)
+    assert not hints
+    assert spark.read.parquet(table).count() == 4

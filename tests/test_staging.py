@@ -109,3 +109,16 @@ def test_active_population(spark):
         (D(2024, 3, 24), "9910000003"),
         (D(2024, 3, 31), "9910000005"),
     ]
+
+
+def test_new_events_leave_out_repeats_and_known_ids(spark):
+    from subweek.sources import feeds
+
+    topups = [(i, m, n, t, a and Decimal(a), c, d) for i, m, n, t, a, c, d in TOPUPS]
+    batch = spark.createDataFrame(topups, schemas.TABLES["topup_events"])
+    known = spark.createDataFrame([(3,), (12,), (99,)], "event_id bigint")
+    found = feeds.new_events(batch, known).collect()
+    assert sorted(r.event_id for r in found) == [1, 2, *range(4, 12)]
+    assert {tuple(r) for r in found} <= set(topups)
+    again = feeds.new_events(batch, known.limit(0)).where("event_id IN (1, 12)").collect()
+    assert {(r.event_id, r.delivery_date, r.amount) for r in again} == {(1, D(2024, 3, 19), Decimal("10.00")), (12, D(2024, 3, 28), Decimal("4.00"))}
